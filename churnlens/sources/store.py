@@ -101,6 +101,22 @@ class Store:
         path = self.write_snapshot(name, df, partition_by)
         return self.spark.read.parquet(path)
 
+    # -- append-only tables --------------------------------------------------
+    def append_part(self, name: str, df: DataFrame) -> str:
+        """Append ``df`` to table ``name`` as a new part folder."""
+        path = f"{self.table_dir(name)}/part={_run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read_latest_parts(self, name: str) -> DataFrame | None:
+        """All committed parts of an append-only table."""
+        parts = [p for p in self._list_dirs(self.table_dir(name)) if p.startswith("part=")]
+        paths = [f"{self.table_dir(name)}/{p}" for p in parts
+                 if self.exists(f"{self.table_dir(name)}/{p}/_SUCCESS")]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
     # -- reports -----------------------------------------------------------
     def write_report(self, name: str, df: DataFrame, run_ts: str | None = None) -> str:
         """Write a small result as JSON lines under ``reports/<name>/run_ts=<time>``."""

@@ -74,8 +74,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "NaN"
-        r = round(f, 6)
-        return 0.0 if r == 0 else r
+        return 0.0 if f == 0 else f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -89,8 +88,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return repr(round(v, 4) + 0.0)
+    if isinstance(v, tuple):
+        return "(" + ",".join(_sort_key(x) for x in v) + ")"
+    return repr(v)
+
+
 def normalize(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def oracle_rows(sql: str, data_dir: str) -> tuple[list[str], list]:
@@ -105,5 +120,5 @@ def assert_matches_oracle(df, sql: str, data_dir: str) -> None:
     got = normalize(df.collect())
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
-    mismatches = [(a, b) for a, b in zip(got, expected) if a != b]
+    mismatches = [(a, b) for a, b in zip(got, expected) if not same(a, b)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
