@@ -18,6 +18,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,15 +38,34 @@ def long_values(df: DataFrame, features: list[str], ids: list[str] | None = None
 
 # -- edges and bins --------------------------------------------------------------
 
-def decile_edges(baseline: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """(feature, edges, n_baseline, lo, hi): distinct baseline deciles per feature."""
+def counted(sample: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """(group..., feature, value, n): a sample reduced to its distinct values.
+
+    Everything downstream (edges, bins, totals) reads this one aggregate, so
+    each input is scanned and shuffled once and later stages scale with the
+    number of distinct values, not rows.
+    """
+    g = group_cols or []
+    return sample.groupBy(*g, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def decile_edges(baseline: DataFrame, approx: bool = False, accuracy: int = 10_000,
+                 baseline_counts: DataFrame | None = None) -> DataFrame:
+    """(feature, edges, n_baseline, lo, hi): distinct baseline deciles per feature.
+
+    Exact edges use ``percentile`` weighted by value counts; ``approx=True``
+    uses ``percentile_approx`` (a bounded-size sketch) over the raw values.
+    """
     qs = F.array(*[F.lit(q) for q in DECILES])
-    pct = F.percentile_approx("value", qs, accuracy) if approx else F.percentile("value", qs)
-    return baseline.groupBy("feature").agg(
-        F.array_distinct(pct).alias("edges"),
-        F.count(F.lit(1)).alias("n_baseline"),
-    ).select("feature", "edges", "n_baseline",
-             F.element_at("edges", 1).alias("lo"), F.element_at("edges", -1).alias("hi"))
+    if approx:
+        agg = baseline.groupBy("feature").agg(F.array_distinct(F.percentile_approx("value", qs, accuracy)).alias("edges"),
+                                              F.count(F.lit(1)).alias("n_baseline"))
+    else:
+        bvc = baseline_counts if baseline_counts is not None else counted(baseline)
+        agg = bvc.groupBy("feature").agg(F.array_distinct(F.percentile("value", qs, F.col("n"))).alias("edges"),
+                                         F.sum("n").alias("n_baseline"))
+    return agg.select("feature", "edges", "n_baseline",
+                      F.element_at("edges", 1).alias("lo"), F.element_at("edges", -1).alias("hi"))
 
 
 def bin_of(value: Column, edges: Column) -> Column:
@@ -62,12 +83,19 @@ def binned(sample: DataFrame, edges: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(e), "feature").withColumn("bin", bin_of(F.col("value"), F.col("edges")))
 
 
+def bin_counts(vc: DataFrame, edges: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """(group..., feature, bin, n) from a value-count table; bin -1 is out of range."""
+    g = group_cols or []
+    return binned(vc, edges).groupBy(*g, "feature", "bin").agg(F.sum("n").alias("n"))
+
+
 def quantile_histogram(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """(feature, bin, lo, hi, baseline_count, current_count) on baseline deciles."""
-    edges = decile_edges(baseline)
-    b = binned(baseline, edges).where("bin >= 0").groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("baseline_count"))
-    c = binned(current, edges).where("bin >= 0").groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("current_count"))
-    n_current = current.groupBy("feature").agg(F.count(F.lit(1)).alias("_nc"))
+    bvc, cvc = counted(baseline), counted(current)
+    edges = decile_edges(baseline, baseline_counts=bvc)
+    b = bin_counts(bvc, edges).where("bin >= 0").withColumnRenamed("n", "baseline_count")
+    c = bin_counts(cvc, edges).where("bin >= 0").withColumnRenamed("n", "current_count")
+    n_current = cvc.groupBy("feature").agg(F.sum("n").alias("_nc"))
     bins = (edges.join(n_current, "feature").where((F.size("edges") >= 2) & (F.col("_nc") > 0))
             .select("feature", F.posexplode(F.slice("edges", 1, F.size("edges") - 1)).alias("bin", "lo"), "edges")
             .select("feature", F.col("bin").cast("int").alias("bin"), "lo",
@@ -88,58 +116,105 @@ def _psi_term(cur: Column, base: Column) -> Column:
     return (cur - base) * F.ln(cur / base)
 
 
+MAX_FEATURES = 10_000  # features whose fitted edges may be inlined into one expression
+
+
+def fitted_edges(baseline: DataFrame, approx: bool = False) -> tuple[dict, dict, dict]:
+    """Fit PSI on the baseline: edges, clipped bin shares and sample size per feature.
+
+    These are bounded statistics (at most 11 edges and 10 shares per feature)
+    and are returned to the driver to be inlined into the production-side
+    expression, which then needs no join at all.
+    """
+    bvc = counted(baseline)
+    edges_df = decile_edges(baseline, approx=approx, baseline_counts=bvc)
+    rows = edges_df.collect()
+    if len(rows) > MAX_FEATURES:
+        raise ValueError(f"{len(rows)} features is more than can be inlined")
+    edges = {r.feature: [float(x) for x in r.edges] for r in rows}
+    n_base = {r.feature: int(r.n_baseline) for r in rows}
+    counts: dict[str, dict[int, int]] = {}
+    usable = {f: e for f, e in edges.items() if len(e) >= 2}
+    if usable:
+        bins = bvc.withColumn("bin", bin_of(F.col("value"), edges_literal(usable)))
+        for r in bins.where("bin >= 0").groupBy("feature", "bin").agg(F.sum("n").alias("n")).collect():
+            counts.setdefault(r.feature, {})[int(r.bin)] = int(r.n)
+    shares = {}
+    for f, e in usable.items():
+        c = counts.get(f, {})
+        total = sum(c.values())
+        shares[f] = [min(max(c.get(b, 0) / (total + SHARE_EPS), SHARE_FLOOR), 1.0) for b in range(len(e) - 1)]
+    return edges, shares, n_base
+
+
+def edges_literal(edges: dict[str, list[float]]) -> Column:
+    """The edge array of each row's feature, as a literal lookup."""
+    out = None
+    for f, e in edges.items():
+        arr = F.array(*[F.lit(x) for x in e])
+        out = F.when(F.col("feature") == f, arr) if out is None else out.when(F.col("feature") == f, arr)
+    return out
+
+
 def psi(baseline: DataFrame, current: DataFrame, group_cols: list[str] | None = None,
         approx: bool = False, features: list[str] | None = None) -> DataFrame:
     """PSI per (group..., feature) of ``current`` against ``baseline``.
 
     Output: group..., feature, psi, n_baseline, n_current, n_out_of_range.
-    The sum over bins is split into a baseline-only constant (every bin taken
-    as empty on the current side) plus a correction for the bins the current
-    group actually fills, so no group x bin grid is ever materialised.
+    The baseline is fitted once (edges and shares, inlined as literals); the
+    production side is binned in one projection and counted per group and bin.
+    The sum over bins is a baseline-only constant (every bin taken as empty on
+    the current side) plus a correction for the bins a group actually fills,
+    so no group x bin grid is materialised.
     """
     g = group_cols or []
-    edges = decile_edges(baseline, approx=approx)
-    usable = edges.where(F.size("edges") >= 2)
-
-    b_counts = binned(baseline, edges).where("bin >= 0").groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nb"))
-    b_tot = b_counts.groupBy("feature").agg(F.sum("nb").alias("tb"))
-    all_bins = usable.select("feature", F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
-    b_share = (all_bins.join(b_counts, ["feature", "bin"], "left").join(b_tot, "feature")
-               .select("feature", "bin", _clip_share(F.coalesce("nb", F.lit(0)), F.col("tb")).alias("bs")))
-    base_const = b_share.groupBy("feature").agg(F.sum(_psi_term(F.lit(SHARE_FLOOR), F.col("bs"))).alias("t0"))
-
-    cur = binned(current, edges)
-    c_counts = cur.groupBy(*g, "feature", "bin").agg(F.count(F.lit(1)).alias("nc"))
-    in_range = c_counts.where("bin >= 0")
-    c_tot = c_counts.groupBy(*g, "feature").agg(
-        F.sum(F.when(F.col("bin") >= 0, F.col("nc")).otherwise(0)).alias("tc"),
+    edges, shares, n_base = fitted_edges(baseline, approx)
+    usable = {f: e for f, e in edges.items() if len(e) >= 2}
+    t0 = {f: sum((SHARE_FLOOR - b) * math.log(SHARE_FLOOR / b) for b in s) for f, s in shares.items()}
+
+    if usable:
+        bin_col = F.when(F.col("feature").isin(list(usable)), bin_of(F.col("value"), edges_literal(usable)))
+    else:
+        bin_col = F.lit(None).cast("int")
+    counts = current.select(*g, "feature", bin_col.alias("bin")).groupBy(*g, "feature", "bin").agg(
+        F.count(F.lit(1)).alias("nc"))
+    w = Window.partitionBy(*g, "feature")
+    share_map = F.create_map(*[x for f, s in shares.items() for b, v in enumerate(s)
+                               for x in (F.lit(f"{f}:{b}"), F.lit(v))]) if shares else None
+    with_tot = counts.withColumn("tc", F.sum(F.when(F.col("bin") >= 0, F.col("nc")).otherwise(0)).over(w))
+    if share_map is not None:
+        bs = F.element_at(share_map, F.concat(F.col("feature"), F.lit(":"), F.col("bin").cast("string")))
+        cs = _clip_share(F.col("nc"), F.col("tc"))
+        term = F.when(F.col("bin") >= 0, _psi_term(cs, bs) - _psi_term(F.lit(SHARE_FLOOR), bs)).otherwise(0.0)
+    else:
+        term = F.lit(0.0)
+    per_group = with_tot.groupBy(*g, "feature").agg(
+        F.sum("nc").alias("n_current"),
         F.sum(F.when(F.col("bin") < 0, F.col("nc")).otherwise(0)).alias("n_out_of_range"),
+        F.sum(term).alias("dt"),
     )
-    corr = (in_range.join(c_tot, [*g, "feature"]).join(F.broadcast(b_share), ["feature", "bin"])
-            .withColumn("cs", _clip_share(F.col("nc"), F.col("tc")))
-            .groupBy(*g, "feature")
-            .agg(F.sum(_psi_term(F.col("cs"), F.col("bs")) - _psi_term(F.lit(SHARE_FLOOR), F.col("bs"))).alias("dt")))
-
-    n_current = current.groupBy(*g, "feature").agg(F.count(F.lit(1)).alias("n_current"))
     if features is not None and not g:
         names = current.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-        n_current = names.join(n_current, "feature", "left")
-    scored = (n_current
-              .join(F.broadcast(edges.select("feature", "n_baseline", "edges")), "feature", "left")
-              .join(F.broadcast(base_const), "feature", "left")
-              .join(c_tot.select(*g, "feature", "n_out_of_range"), [*g, "feature"], "left")
-              .join(corr, [*g, "feature"], "left"))
-    valid = ((F.coalesce("n_baseline", F.lit(0)) > 0) & (F.coalesce("n_current", F.lit(0)) > 0)
-             & (F.coalesce(F.size("edges"), F.lit(0)) >= 2))
-    value = F.when(valid, F.col("t0") + F.coalesce("dt", F.lit(0.0))).otherwise(F.lit(0.0))
-    return scored.select(
-        *g, "feature", value.alias("psi"),
-        F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
+        per_group = names.join(per_group, "feature", "left")
+    t0_col = _lookup(t0, F.lit(0.0))
+    nb_col = _lookup({f: float(v) for f, v in n_base.items()}, F.lit(0.0))
+    valid = (nb_col > 0) & (F.coalesce("n_current", F.lit(0)) > 0) & F.col("feature").isin(list(usable) or [""])
+    value = F.when(valid, t0_col + F.coalesce("dt", F.lit(0.0))).otherwise(F.lit(0.0))
+    return per_group.select(
+        *g, "feature", value.alias("psi"), nb_col.cast("long").alias("n_baseline"),
         F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
-        F.coalesce("n_out_of_range", F.lit(0)).cast("long").alias("n_out_of_range"),
+        F.when(F.col("feature").isin(list(usable) or [""]), F.coalesce("n_out_of_range", F.lit(0)))
+        .otherwise(F.lit(0)).cast("long").alias("n_out_of_range"),
     )
 
 
+def _lookup(values: dict[str, float], default: Column) -> Column:
+    out = None
+    for f, v in values.items():
+        out = F.when(F.col("feature") == f, F.lit(v)) if out is None else out.when(F.col("feature") == f, F.lit(v))
+    return default if out is None else out.otherwise(default)
+
+
 # -- empirical CDFs -------------------------------------------------------------
 
 def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
