@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +70,7 @@ def _block_topk(k: int):
         q = pdf[pdf["role"] == "q"]
         c = pdf[pdf["role"] == "c"]
         if q.empty or c.empty:
-            return pd.DataFrame({"id": [], "nid": [], "d2": []})
+            return _empty_knn()
         qv = np.vstack(q["vec"].to_numpy())
         cv = np.vstack(c["vec"].to_numpy())
         cid = c["id"].to_numpy()
@@ -90,11 +90,76 @@ def _block_topk(k: int):
             out_id += [qid] * len(order)
             out_nid += list(cid[take][order])
             out_d += list(exact[order])
-        return pd.DataFrame({"id": out_id, "nid": out_nid, "d2": out_d})
+        if not out_id:
+            return _empty_knn()
+        return pd.DataFrame({"id": out_id, "nid": out_nid, "d2": np.asarray(out_d, dtype="float64")})
 
     return run
 
 
+def _empty_knn() -> pd.DataFrame:
+    return pd.DataFrame({"id": pd.Series([], dtype="object"), "nid": pd.Series([], dtype="object"),
+                         "d2": pd.Series([], dtype="float64")})
+
+
+def _pair_blocks(base: DataFrame, group_cols: list[str], blocks: Column) -> DataFrame:
+    """Replicate rows so that every (query block, candidate block) pair of a group meets once."""
+    others = F.sequence(F.lit(0), blocks - 1)
+    queries = base.select(*group_cols, "id", "vec", F.col("blk").alias("qb"), F.explode(others).alias("cb"),
+                          F.lit("q").alias("role"))
+    cands = base.select(*group_cols, "id", "vec", F.explode(others).alias("qb"), F.col("blk").alias("cb"),
+                        F.lit("c").alias("role"))
+    return queries.unionByName(cands)
+
+
+def _top_k(partial: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("id").orderBy("d2", "nid")
+    return partial.dropDuplicates(["id", "nid"]).withColumn("j", F.row_number().over(w)).where(F.col("j") <= k)
+
+
+def approx_neighbours(rows: DataFrame, k: int, bucket_length: float = 2.0, num_tables: int = 4,
+                      block_rows: int = 2048, seed: int = 42) -> DataFrame:
+    """Approximate k nearest neighbours from random-projection LSH buckets.
+
+    Rows sharing a bucket in any hash table are compared exactly (buckets
+    larger than ``block_rows`` are split into block pairs, so a hot bucket is
+    spread over many tasks); rows that end up with fewer than ``k``
+    candidates get their neighbours from the exact blocked search.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    data = rows.select("id", "vec", array_to_vector("vec").alias("v"))
+    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
+                                      numHashTables=num_tables, seed=seed).fit(data)
+    hashed = lsh.transform(data).select("id", "vec", F.posexplode("h").alias("tbl", "hv")) \
+        .withColumn("bucket", vector_to_array("hv")[0].cast("long")).drop("hv")
+    sizes = hashed.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_size"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows)).cast("int"))
+    based = hashed.join(sizes, ["tbl", "bucket"]).withColumn("_nb", blocks) \
+        .withColumn("blk", (key_hash("knn_block", "id") % F.col("_nb")).cast("int"))
+    pairs = _pair_blocks(based, ["tbl", "bucket"], F.col("_nb"))
+    partial = pairs.groupBy("tbl", "bucket", "qb", "cb").applyInPandas(_block_topk(k), KNN_SCHEMA)
+    found = _top_k(partial, k)
+    complete = found.groupBy("id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= k).select("id")
+    missing = rows.select("id").join(complete, "id", "left_anti")
+    rescue = exact_neighbours_for(rows, missing, k, block_rows)
+    return found.join(missing, "id", "left_anti").unionByName(rescue)
+
+
+def exact_neighbours_for(rows: DataFrame, queries: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """Exact k nearest neighbours (among ``rows``) of the ids in ``queries``."""
+    n = rows.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    cand = rows.select("id", "vec", (key_hash("knn_block", "id") % blocks).alias("blk"))
+    q = rows.join(queries, "id").select("id", "vec", (key_hash("knn_block", "id") % blocks).alias("blk"))
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    qs = q.select("id", "vec", F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit("q").alias("role"))
+    cs = cand.select("id", "vec", F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit("c").alias("role"))
+    partial = qs.unionByName(cs).groupBy("qb", "cb").applyInPandas(_block_topk(k), KNN_SCHEMA)
+    return _top_k(partial, k)
+
+
 def exact_neighbours(rows: DataFrame, k: int, block_rows: int = 2048, key: str = "id",
                      vec: str = "vec") -> DataFrame:
     """The ``k`` nearest other rows of every row (Euclidean; ties by key).

@@ -237,6 +237,23 @@ def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return ts.synthetic
 
 
+def approx_neighbour_smote(spark: SparkSession, data_dir: str, k: int = 5, bucket_length: float = 2.0,
+                           num_tables: int = 4) -> DataFrame:
+    """SMOTE rows whose neighbours come from LSH buckets (for training sets too
+    large for the exact all-blocks search); rows left short of k candidates
+    fall back to exact neighbours."""
+    ts = prepare_training(feature_table(spark, data_dir), oversample=False)
+    counts = {int(r[0]): int(r[1]) for r in ts.train.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return ts.synthetic
+    minority = min(counts, key=lambda c: (counts[c], c))
+    k_eff = min(k, counts[minority] - 1)
+    mins = ts.train.where(F.col("label") == minority).select(F.col("customer_id").alias("id"),
+                                                             F.col("features").alias("vec"))
+    knn = sampling.approx_neighbours(mins, k_eff, bucket_length, num_tables)
+    return sampling.smote(ts.train, k=k, neighbours=knn)
+
+
 # -- models ---------------------------------------------------------------------
 
 @dataclass(frozen=True)

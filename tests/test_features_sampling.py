@@ -115,3 +115,22 @@ def test_logistic_beats_majority_rule(spark, sf001):
     tpr = cells.get((1, 1), 0) / max(1, cells.get((1, 1), 0) + cells.get((1, 0), 0))
     tnr = cells.get((0, 0), 0) / max(1, cells.get((0, 0), 0) + cells.get((0, 1), 0))
     assert (tpr + tnr) / 2 > 0.5
+
+
+def test_approx_neighbours_recall_and_completeness(spark):
+    rng = np.random.default_rng(21)
+    pts = np.vstack([rng.normal(c, 0.3, size=(40, 3)) for c in (0.0, 3.0, 6.0)])
+    ids = [f"r{i:03d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(ids[i], [float(x) for x in pts[i]]) for i in range(len(pts))],
+                               "id string, vec array<double>")
+    approx = sampling.approx_neighbours(df, 4, bucket_length=1.5, num_tables=4, block_rows=16)
+    got = {}
+    for r in approx.collect():
+        got.setdefault(r.id, set()).add(r.nid)
+    assert len(got) == len(ids) and all(len(v) == 4 for v in got.values())
+    hits = 0
+    for i in range(len(pts)):
+        d = ((pts - pts[i]) ** 2).sum(axis=1)
+        exact = {ids[j] for _, j in sorted((d[j], j) for j in range(len(pts)) if j != i)[:4]}
+        hits += len(exact & got[ids[i]])
+    assert hits / (4 * len(ids)) >= 0.8
