@@ -161,11 +161,10 @@ PSI_REPORT_SCHEMA = ("status string, reason string, numeric_columns array<string
 
 def psi_drift_report(spark: SparkSession, data_dir: str, threshold: float = PSI_THRESHOLD) -> DataFrame:
     """One-row drift verdict from per-feature PSI; written as a JSON report with the run time."""
-    base = baseline_wide(spark, data_dir)
-    cur = current_wide(spark, data_dir)
-    n_base, n_cur = base.count(), cur.count()
-    rows = drift.psi(drift.long_values(base, FEATURES), drift.long_values(cur, FEATURES), features=FEATURES)
-    report = psi_report(rows, n_base, n_cur, threshold)
+    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
+        n_base, n_cur = base.count(), cur.count()
+        rows = drift.psi(drift.long_values(base, FEATURES), drift.long_values(cur, FEATURES), features=FEATURES)
+        report = psi_report(rows, n_base, n_cur, threshold)
     df = spark.createDataFrame([tuple(report[k] for k in ("status", "reason", "numeric_columns", "per_column_psi",
                                                            "mean_psi", "max_psi", "is_drift", "psi_threshold"))],
                                PSI_REPORT_SCHEMA)
@@ -440,9 +439,8 @@ def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_row
 
 def drifted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift test per column (chosen by type and sample size) and the dataset verdict."""
-    base = baseline_wide(spark, data_dir)
-    cur = current_wide(spark, data_dir)
-    rows = column_drift(base, cur, DRIFT_TEST_COLUMNS, base.count())
+    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
+        rows = column_drift(base, cur, DRIFT_TEST_COLUMNS, base.count())
     n_drift = sum(1 for r in rows if r[3])
     dataset = bool(rows) and n_drift >= 0.5 * len(rows)
     return spark.createDataFrame([(*r, dataset) for r in rows],
@@ -450,10 +448,31 @@ def drifted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "dataset_drifted boolean")
 
 
-def drift_summary(spark: SparkSession, data_dir: str) -> dict:
+class _persisted:
+    """Persist inputs that a job reads with several actions; released on exit.
+
+    Only for jobs whose result is small and built on the driver, so nothing
+    lazy still depends on the cached data after the job returns.
+    """
+
+    def __init__(self, *frames: DataFrame):
+        from pyspark import StorageLevel
+        self.frames = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+
+    def __enter__(self):
+        return self.frames
+
+    def __exit__(self, *exc):
+        for f in self.frames:
+            f.unpersist()
+        return False
+
+
+def drift_summary(spark: SparkSession, data_dir: str, base: DataFrame | None = None,
+                  cur: DataFrame | None = None) -> dict:
     """Drift status and counts for the summary report (driver-side dict)."""
-    base = baseline_wide(spark, data_dir)
-    cur = current_wide(spark, data_dir)
+    base = base if base is not None else baseline_wide(spark, data_dir)
+    cur = cur if cur is not None else current_wide(spark, data_dir)
     n_base, n_cur = base.count(), cur.count()
     if n_base == 0 or n_cur == 0:
         return {"status": "skipped", "n_columns": 0, "n_drifted": 0, "drift_share": 0.0, "dataset_drift": False,
@@ -477,40 +496,41 @@ def alerts_from(summary: dict) -> list[tuple[str, str, str]]:
 
 def summary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts combining the drift and quality results; the summary is written as JSON."""
-    summary = drift_summary(spark, data_dir)
+    store = Store.for_dataset(spark, data_dir)
+    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
+        summary = drift_summary(spark, data_dir, base, cur)
+        q = quality.missing_values(cur)
+        store.write_report("quality_prediction_log", q)
+        total = q.where(F.col("column").isNull()).first()
     alerts = alerts_from(summary)
-    df = spark.createDataFrame(alerts, "severity string, type string, message string")
-    quality_rows = missing_values(spark, data_dir)
-    total = quality_rows.where(F.col("column").isNull()).first()
     doc = {"drift": {k: v for k, v in summary.items() if k != "columns"},
            "quality": {"missing_cells": int(total.missing) if total else 0},
            "alerts": [dict(zip(("severity", "type", "message"), a)) for a in alerts]}
-    store = Store.for_dataset(spark, data_dir)
     store.write_report("summary", spark.createDataFrame([(json.dumps(doc),)], "summary string"))
-    return df
+    return spark.createDataFrame(alerts, "severity string, type string, message string")
 
 
 def monitoring_report(spark: SparkSession, data_dir: str, quality_only: bool = False) -> DataFrame:
     """Drift, data-quality and summary reports of production against the baseline,
     written per run; one summary row is returned."""
     store = Store.for_dataset(spark, data_dir)
-    cur = current_wide(spark, data_dir)
-    q = quality.missing_values(cur)
-    store.write_report("quality", q)
-    total = q.where(F.col("column").isNull()).first()
+    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
+        q = quality.missing_values(cur)
+        store.write_report("quality", q)
+        total = q.where(F.col("column").isNull()).first()
+        if quality_only:
+            summary = {"status": "skipped", "n_columns": 0, "n_drifted": 0, "drift_share": 0.0,
+                       "dataset_drift": False, "columns": []}
+        else:
+            summary = drift_summary(spark, data_dir, base, cur)
     missing_cells = int(total.missing) if total else 0
     n_rows = int(total.n_rows) if total else 0
     n_cols = int(total.n_columns) if total else len(cur.columns)
     missing_share = missing_cells / (n_rows * n_cols) if n_rows * n_cols else 0.0
-    if quality_only:
-        summary = {"status": "skipped", "n_columns": 0, "n_drifted": 0, "drift_share": 0.0, "dataset_drift": False}
-        alerts: list = []
-    else:
-        summary = drift_summary(spark, data_dir)
+    alerts = [] if quality_only else alerts_from(summary)
+    if not quality_only:
         store.write_report("drift", spark.createDataFrame(
-            [tuple(c) for c in summary["columns"]] or [], "column string, test string, statistic double, "
-                                                            "drifted boolean"))
-        alerts = alerts_from(summary)
+            [tuple(c) for c in summary["columns"]], "column string, test string, statistic double, drifted boolean"))
         store.write_report("summary", spark.createDataFrame(
             [(json.dumps({"drift": {k: v for k, v in summary.items() if k != "columns"},
                           "quality": {"missing_cells": missing_cells, "missing_share": missing_share},
@@ -522,4 +542,3 @@ def monitoring_report(spark: SparkSession, data_dir: str, quality_only: bool = F
         "drift_status string, n_columns bigint, n_drifted bigint, drift_share double, dataset_drift boolean, "
         "current_rows bigint, current_columns bigint, missing_cells bigint, missing_share double, n_alerts bigint, "
         "top_severity string")
-

@@ -364,19 +364,31 @@ def accuracy_of(scored: DataFrame) -> float:
     return float(r or 0.0)
 
 
+FIT_PARALLELISM = 8  # concurrent fits; each is a chain of small jobs on a cached, right-sized input
+
+
 def cross_validate_rows(resampled: DataFrame, n_features: int, models: list[str],
-                        profile: ModelProfile = REFERENCE, parallelism: int = 4) -> list[tuple[str, int, float]]:
-    """(model, fold, accuracy) for every candidate and fold; fits run concurrently."""
+                        profile: ModelProfile = REFERENCE, parallelism: int = FIT_PARALLELISM,
+                        extra: list | None = None) -> list[tuple[str, int, float]]:
+    """(model, fold, accuracy) for every candidate and fold.
+
+    Fits run concurrently from a thread pool: iterative learners issue one
+    small job per iteration, so several fits keep the cluster busy where one
+    would leave it idle. ``extra`` tasks (callables) share the same pool; their
+    results are appended after the fold results.
+    """
     folded = fold_rows(resampled, profile.folds).cache()
     tasks = [(m, f) for m in models for f in range(profile.folds)]
 
     def run(task):
+        if callable(task):
+            return task()
         m, f = task
         model = fit(m, folded.where(F.col("fold") != f), n_features, profile)
         return m, f, accuracy_of(predict(model, folded.where(F.col("fold") == f)))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
+        results = list(pool.map(run, tasks + list(extra or [])))
     folded.unpersist()
     return results
 
@@ -408,14 +420,16 @@ def test_metrics(scored: DataFrame) -> tuple[float, float, float, float]:
 
 
 def compare_candidates(ts: TrainingSet, profile: ModelProfile = REFERENCE, models: list[str] = CANDIDATES):
-    """Leaderboard rows and fitted models: CV on the resampled set, test metrics on the test split."""
+    """Leaderboard rows and fitted models: CV on the resampled set, test metrics on
+    the test split. Fold fits and final fits share one pool of concurrent fits."""
     resampled = ts.resampled().cache()
-    cv = cv_summary(cross_validate_rows(resampled, len(ts.features), models, profile))
-    fitted, rows = {}, []
+    finals = [lambda m=m: ("final", m, fit(m, resampled, len(ts.features), profile)) for m in models]
+    results = cross_validate_rows(resampled, len(ts.features), models, profile, extra=finals)
+    fitted = {r[1]: r[2] for r in results if r[0] == "final"}
+    cv = cv_summary([r for r in results if r[0] != "final"])
+    rows = []
     for m in models:
-        model = fit(m, resampled, len(ts.features), profile)
-        fitted[m] = model
-        acc, prec, rec, f1 = test_metrics(predict(model, ts.test))
+        acc, prec, rec, f1 = test_metrics(predict(fitted[m], ts.test))
         rows.append([m, cv[m][0], cv[m][1], acc, prec, rec, f1])
     best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
     return rows, best, fitted
@@ -654,7 +668,7 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
     rows = _subscribers(spark, data_dir, drop_unlabelled=True)
     folds = sampling.stratified_folds(rows.select("customer_id", F.col(LABEL).alias("label")), profile.folds)
     rows = rows.join(folds.select("customer_id", "fold"), "customer_id").cache()
-    out = []
+    tasks = []
     for f in range(profile.folds):
         train_rows = rows.where(F.col("fold") != f).drop("fold")
         held = rows.where(F.col("fold") == f).drop("fold")
@@ -663,13 +677,17 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
         train_arr = scaled_arrays(ft.wide().withColumn("split", F.lit("train")), scaler, ft.selected).drop("split")
         synthetic = sampling.smote(train_arr)
         resampled = train_arr.select(F.col("customer_id").alias("id"), "label", "features").unionByName(
-            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features"))
+            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features")).cache()
         held_wide = ft.encoding.encode(held, ["customer_id"]).select(
             "customer_id", *[F.col(f"`{c}`") for c in ft.selected], LABEL).withColumn("split", F.lit("test"))
         held_arr = scaled_arrays(held_wide, scaler, ft.selected).drop("split")
         for m in models:
-            model = fit(m, resampled, len(ft.selected), profile)
-            out.append((m, f, accuracy_of(predict(model, held_arr)), len(ft.selected)))
+            def task(m=m, f=f, resampled=resampled, held_arr=held_arr, n=len(ft.selected)):
+                model = fit(m, resampled, n, profile)
+                return m, f, accuracy_of(predict(model, held_arr)), n
+            tasks.append(task)
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        out = list(pool.map(lambda t: t(), tasks))
     summary = cv_summary([(m, f, a) for m, f, a, _ in out])
     result = [(m, f, a, None, n) for m, f, a, n in out] + [(m, -1, mean, std, None)
                                                             for m, (mean, std) in summary.items()]
