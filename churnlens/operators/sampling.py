@@ -66,11 +66,17 @@ KNN_SCHEMA = "id string, nid string, d2 double"
 
 
 def _block_topk(k: int):
+    """The per-block kernel. It refers only to NumPy, pandas and its own
+    closure, so executors can run it without this package installed."""
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"id": pd.Series([], dtype="object"), "nid": pd.Series([], dtype="object"),
+                             "d2": pd.Series([], dtype="float64")})
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["role"] == "q"]
         c = pdf[pdf["role"] == "c"]
         if q.empty or c.empty:
-            return _empty_knn()
+            return empty()
         qv = np.vstack(q["vec"].to_numpy())
         cv = np.vstack(c["vec"].to_numpy())
         cid = c["id"].to_numpy()
@@ -91,16 +97,12 @@ def _block_topk(k: int):
             out_nid += list(cid[take][order])
             out_d += list(exact[order])
         if not out_id:
-            return _empty_knn()
+            return empty()
         return pd.DataFrame({"id": out_id, "nid": out_nid, "d2": np.asarray(out_d, dtype="float64")})
 
     return run
 
 
-def _empty_knn() -> pd.DataFrame:
-    return pd.DataFrame({"id": pd.Series([], dtype="object"), "nid": pd.Series([], dtype="object"),
-                         "d2": pd.Series([], dtype="float64")})
-
 
 def _pair_blocks(base: DataFrame, group_cols: list[str], blocks: Column) -> DataFrame:
     """Replicate rows so that every (query block, candidate block) pair of a group meets once."""
