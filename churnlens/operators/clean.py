@@ -52,6 +52,11 @@ DRIFT_FEATURES = ["tenure", "MonthlyCharges", "TotalCharges"]
 
 # -- generic -----------------------------------------------------------------
 
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop identifier (or any) columns when present; absent names are ignored."""
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
 def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per key; used where rows sharing a key are identical copies.
 

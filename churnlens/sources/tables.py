@@ -108,3 +108,31 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def read_csv(spark: SparkSession, path: str, fallback: str | None = None,
+             schema: T.StructType | None = None) -> DataFrame:
+    """Read a headered CSV export, trying ``fallback`` when ``path`` does not exist.
+
+    With a schema the file is read with it (the production setting); without
+    one, types are inferred. Unparsable numbers become NULL rather than failing
+    the job, and NaN in floating columns becomes NULL.
+    """
+    from pyspark.sql import functions as F
+
+    for candidate in (path, fallback):
+        if candidate and _exists(spark, candidate):
+            reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+            reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+            df = reader.csv(candidate)
+            return df.select(*[
+                F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name)
+                if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+                for f in df.schema.fields])
+    raise FileNotFoundError(f"neither {path!r} nor {fallback!r} exists")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
