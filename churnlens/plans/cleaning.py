@@ -372,15 +372,14 @@ def row_search(spark: SparkSession, data_dir: str, term: str = "fiber") -> DataF
 def label_filter(spark: SparkSession, data_dir: str, mode: str = "yes") -> DataFrame:
     """Feedback rows filtered by outcome: 'all', 'yes' or 'no'."""
     fb = read_table(spark, data_dir, "label_feedback")
-    positive = F.coalesce(F.col("label").isin("Yes", "1", "true"), F.lit(False))
-    out = fb.select("feedback_id", "event_id", "label", positive.alias("positive"))
+    is_positive = F.col("label").isin("Yes", "1", "true")
     if mode == "yes":
-        return out.where("positive")
-    if mode == "no":
-        return out.where("NOT positive")
-    if mode == "all":
-        return out
-    raise ValueError(f"mode must be 'all', 'yes' or 'no', not {mode!r}")
+        fb = fb.where(is_positive)  # plain predicates reach the Parquet scan
+    elif mode == "no":
+        fb = fb.where(F.col("label").isNull() | ~is_positive)
+    elif mode != "all":
+        raise ValueError(f"mode must be 'all', 'yes' or 'no', not {mode!r}")
+    return fb.select("feedback_id", "event_id", "label", F.coalesce(is_positive, F.lit(False)).alias("positive"))
 
 
 LABEL_FILTER_SQL = """
