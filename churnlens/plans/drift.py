@@ -52,7 +52,7 @@ def current_long(spark: SparkSession, data_dir: str, features: list[str] = FEATU
     return drift.long_values(current_wide(spark, data_dir), features, ids)
 
 
-# Reference SQL building blocks over the raw tables.
+# SQL building blocks over the raw tables, for the tests.
 BASE_WIDE_CTE = r"""
 base_wide AS (
   SELECT CAST(tenure AS DOUBLE) AS tenure, MonthlyCharges,
@@ -355,7 +355,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def refresh_drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the reference distributions used by online drift checks: counts
+    """Replace the baseline distributions used by online drift checks: counts
     of each distinct feature value in the clean subscriber table."""
     counts = baseline_long(spark, data_dir).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     store = Store.for_dataset(spark, data_dir)

@@ -273,11 +273,11 @@ class ModelProfile:
     seed: int = 42
 
 
-REFERENCE = ModelProfile()
+SERVICE_SETTINGS = ModelProfile()
 CANDIDATES = ["logistic", "random_forest", "boosted_trees", "mlp"]
 
 
-def estimator(name: str, n_features: int, n_rows_weight: float, profile: ModelProfile = REFERENCE):
+def estimator(name: str, n_features: int, n_rows_weight: float, profile: ModelProfile = SERVICE_SETTINGS):
     """An MLlib estimator reading 'vec', 'label' and 'weight'."""
     common = dict(featuresCol="vec", labelCol="label")
     if name == "logistic":
@@ -306,7 +306,7 @@ def with_weights(rows: DataFrame) -> DataFrame:
 ROWS_PER_PARTITION = 200_000
 
 
-def fit(name: str, rows: DataFrame, n_features: int, profile: ModelProfile = REFERENCE):
+def fit(name: str, rows: DataFrame, n_features: int, profile: ModelProfile = SERVICE_SETTINGS):
     """Fit one candidate. The cached training rows get one partition per
     ~200k rows: iterative learners run one job per iteration, and on small sets
     the per-task overhead, not the arithmetic, is the cost."""
@@ -324,7 +324,7 @@ def predict(model, rows: DataFrame) -> DataFrame:
     return out.select("*", vector_to_array("probability")[1].alias("p1"))
 
 
-def train_and_predict(spark: SparkSession, data_dir: str, name: str, profile: ModelProfile = REFERENCE) -> DataFrame:
+def train_and_predict(spark: SparkSession, data_dir: str, name: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     ts = training_set(spark, data_dir)
     model = fit(name, ts.resampled(), len(ts.features), profile)
     scored = predict(model, ts.test)
@@ -368,7 +368,7 @@ FIT_PARALLELISM = 8  # concurrent fits; each is a chain of small jobs on a cache
 
 
 def cross_validate_rows(resampled: DataFrame, n_features: int, models: list[str],
-                        profile: ModelProfile = REFERENCE, parallelism: int = FIT_PARALLELISM,
+                        profile: ModelProfile = SERVICE_SETTINGS, parallelism: int = FIT_PARALLELISM,
                         extra: list | None = None) -> list[tuple[str, int, float]]:
     """(model, fold, accuracy) for every candidate and fold.
 
@@ -402,7 +402,7 @@ def cv_summary(results: list[tuple[str, int, float]]) -> dict[str, tuple[float,
     return out
 
 
-def cross_validate(spark: SparkSession, data_dir: str, profile: ModelProfile = REFERENCE) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Accuracy of each candidate on each of five stratified folds, plus mean and deviation."""
     ts = training_set(spark, data_dir)
     results = cross_validate_rows(ts.resampled(), len(ts.features), CANDIDATES, profile)
@@ -419,7 +419,7 @@ def test_metrics(scored: DataFrame) -> tuple[float, float, float, float]:
     return float(r.a), float(r.p), float(r.r), float(r.f)
 
 
-def compare_candidates(ts: TrainingSet, profile: ModelProfile = REFERENCE, models: list[str] = CANDIDATES):
+def compare_candidates(ts: TrainingSet, profile: ModelProfile = SERVICE_SETTINGS, models: list[str] = CANDIDATES):
     """Leaderboard rows and fitted models: CV on the resampled set, test metrics on
     the test split. Fold fits and final fits share one pool of concurrent fits."""
     resampled = ts.resampled().cache()
@@ -535,7 +535,7 @@ def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, arch
     return new_version
 
 
-def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile = REFERENCE) -> DataFrame:
+def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Compare the four candidates, register the winner as Production (if none) or
     Staging (archiving that stage's holder), save it as one reloadable unit and
     write its classification report."""
@@ -602,7 +602,7 @@ def align_union_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_retrain(spark: SparkSession, data_dir: str, threshold: float = 0.2,
-                  profile: ModelProfile = REFERENCE, self_labelled: bool = False) -> DataFrame:
+                  profile: ModelProfile = SERVICE_SETTINGS, self_labelled: bool = False) -> DataFrame:
     """PSI verdict between the clean subscriber table and the deduplicated log;
     retrain on combined data when drifted, else on the feature table alone, and
     stage the winner (nothing is archived)."""
@@ -652,12 +652,12 @@ def self_labelled_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def self_labelled_retrain(spark: SparkSession, data_dir: str, profile: ModelProfile = REFERENCE) -> DataFrame:
+def self_labelled_retrain(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Retraining that labels production rows with served predictions (opt-in)."""
     return drift_retrain(spark, data_dir, profile=profile, self_labelled=True)
 
 
-def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: ModelProfile = REFERENCE,
+def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS,
                                   models: list[str] = CANDIDATES) -> DataFrame:
     """Cross-validation with selection, scaling and SMOTE refitted inside every fold.
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a DuckDB runner for reference SQL.
+"""Shared fixtures: one local Spark session and a DuckDB runner for plain SQL.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
 TEST_DATA_DIR environment variable.

@@ -1,4 +1,4 @@
-"""Cleaning and browsing jobs against reference SQL and hand-made edge cases."""
+"""Cleaning and browsing jobs against plain SQL and hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -27,11 +27,12 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_plain_sql(spark, sf001, query, sql):
     assert_matches_oracle(query(spark, sf001), sql, sf001)
 
 
 def test_coerce_known_answers(spark):
+    # Made-up dirty charge values for the test.
     df = spark.createDataFrame(
         [("a", " ", 52.55), ("b", "1,234.50", 10.0), ("c", " 42.5 ", 1.0), ("d", "NaN", None), ("e", "-", 3.0),
          ("f", "1e3", 2.0), ("g", "n/a", 4.0)],
@@ -48,6 +49,7 @@ def test_coerce_known_answers(spark):
 
 
 def test_binary_map_is_case_and_space_sensitive(spark):
+    # Made-up subscriber answers for the test.
     df = spark.createDataFrame(
         [("a", "Male", "Yes", "No", " Yes", "yes", "No"), ("b", "F", None, "Y", "No", "Yes", None)],
         "customerID string, gender string, Partner string, Dependents string, PhoneService string, "

@@ -1,4 +1,4 @@
-"""Drift and quality jobs against reference SQL, NumPy brute force and known answers."""
+"""Drift and quality jobs against plain SQL, NumPy brute force and known answers."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_plain_sql(spark, sf001, query, sql):
     assert_matches_oracle(query(spark, sf001), sql, sf001)
 
 
