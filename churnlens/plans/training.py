@@ -515,10 +515,9 @@ LEADERBOARD_SCHEMA = ("model string, cv_accuracy_mean double, cv_accuracy_std do
 
 def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, archive_previous: bool,
               winner: str, unit: PipelineModel) -> int:
+    # The registry table is the source of truth; each run writes a new snapshot
+    # of it with this run's version, so reruns give the same registry.
     registry = read_table(spark, data_dir, "model_registry")
-    current = store.read_latest("model_registry")
-    if current is not None:
-        registry = current
     new_version = int(registry.agg(F.max("version")).first()[0] or 0) + 1
     path = store.model_dir(f"attrition_classifier/{new_version}")
     unit.save(path)
