@@ -53,3 +53,46 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], block_size
     for c in value_cols:
         out = out.withColumn(c, F.col(f"_o_{c}") + F.sum(c).over(w_in))
     return out.drop("_blk", *[f"_o_{c}" for c in value_cols])
+
+
+SPLIT_ABOVE_ROWS = 2_000_000
+
+
+def running_sum_by_value(df: DataFrame, partition_cols: list[str], value_col: str, sum_cols: list[str],
+                         n_blocks: int = 64, split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` in ``value_col`` order within
+    ``partition_cols``, plus ``next_value`` (the following distinct value).
+
+    Rows must be unique per (partition, value). When the largest partition
+    holds more than ``split_above`` rows, values are cut into about
+    ``n_blocks`` ranges per partition at approximate quantiles, each range is
+    summed in parallel, and range offsets come from a table with one row per
+    range, so a partition with many distinct values is not one task. Smaller
+    inputs use one window per partition, which is cheaper to plan and run.
+    """
+    largest = df.groupBy(*partition_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= split_above:
+        w = Window.partitionBy(*partition_cols).orderBy(value_col)
+        out = df
+        for c in sum_cols:
+            out = out.withColumn(f"cum_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return out.withColumn("next_value", F.lead(value_col).over(w))
+    qs = F.array(*[F.lit(i / n_blocks) for i in range(1, n_blocks)])
+    bounds = df.groupBy(*partition_cols).agg(
+        F.array_distinct(F.percentile_approx(value_col, qs, 10_000)).alias("_bounds"))
+    blocked = df.join(F.broadcast(bounds), partition_cols).withColumn(
+        "_blk", F.size(F.filter("_bounds", lambda b: b <= F.col(value_col)))).drop("_bounds")
+    totals = blocked.groupBy(*partition_cols, "_blk").agg(
+        *[F.sum(c).alias(f"_t_{c}") for c in sum_cols], F.min(value_col).alias("_first"))
+    w_blk = Window.partitionBy(*partition_cols).orderBy("_blk")
+    offsets = totals.select(
+        *partition_cols, "_blk",
+        *[F.coalesce(F.sum(f"_t_{c}").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+          .alias(f"_o_{c}") for c in sum_cols],
+        F.lead("_first").over(w_blk).alias("_next_first"))
+    w_in = Window.partitionBy(*partition_cols, "_blk").orderBy(value_col)
+    out = blocked.join(F.broadcast(offsets), [*partition_cols, "_blk"])
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    out = out.withColumn("next_value", F.coalesce(F.lead(value_col).over(w_in), F.col("_next_first")))
+    return out.drop("_blk", "_next_first", *[f"_o_{c}" for c in sum_cols])

@@ -12,8 +12,8 @@ Scale notes:
 - Edge tables have one row per feature and are broadcast; binning is a
   projection, counting is a partial/final hash aggregate.
 - Empirical CDFs are built on the table of distinct values (value counts of
-  both samples), so their per-feature running sums grow with the value domain,
-  not with the number of rows.
+  both samples), and their running sums run per value range, so neither the
+  row count nor a feature's number of distinct values lands in one task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.ranking import running_sum_by_value
+
 DECILES = [i / 10 for i in range(11)]
 SHARE_EPS = 1e-12
 SHARE_FLOOR = 1e-6
@@ -226,14 +228,16 @@ def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def ecdf(counts: DataFrame) -> DataFrame:
-    """Adds Fa, Fa_minus, Fb, Fb_minus, next_value and side totals to value counts."""
-    w = Window.partitionBy("feature").orderBy("value")
-    whole = Window.partitionBy("feature")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    return (counts
-            .withColumn("ta", F.sum("na").over(whole)).withColumn("tb", F.sum("nb").over(whole))
-            .withColumn("ca", F.sum("na").over(run)).withColumn("cb", F.sum("nb").over(run))
-            .withColumn("next_value", F.lead("value").over(w))
+    """Adds Fa, Fa_minus, Fb, Fb_minus, next_value and side totals to value counts.
+
+    Running counts use value-range blocks (see
+    :func:`churnlens.functions.ranking.running_sum_by_value`), so a feature
+    with many distinct values is spread over many tasks.
+    """
+    totals = counts.groupBy("feature").agg(F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
+    run = running_sum_by_value(counts, ["feature"], "value", ["na", "nb"])
+    return (run.join(F.broadcast(totals), "feature")
+            .withColumnRenamed("cum_na", "ca").withColumnRenamed("cum_nb", "cb")
             .withColumn("Fa", F.col("ca") / F.col("ta")).withColumn("Fa_minus", (F.col("ca") - F.col("na")) / F.col("ta"))
             .withColumn("Fb", F.col("cb") / F.col("tb")).withColumn("Fb_minus", (F.col("cb") - F.col("nb")) / F.col("tb")))
 
@@ -259,12 +263,11 @@ def grouped_ks(baseline: DataFrame, current: DataFrame, group_cols: list[str]) -
     a = baseline.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("na"))
     probe = current.select("feature", "value").distinct().withColumn("na", F.lit(0).cast("long"))
     merged = a.unionByName(probe).groupBy("feature", "value").agg(F.sum("na").alias("na"))
-    w = Window.partitionBy("feature").orderBy("value")
-    lookup = (merged.withColumn("ta", F.sum("na").over(Window.partitionBy("feature")))
-              .withColumn("ca", F.sum("na").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .where(F.col("ta") > 0)
-              .select("feature", "value", (F.col("ca") / F.col("ta")).alias("Fa"),
-                      ((F.col("ca") - F.col("na")) / F.col("ta")).alias("Fa_minus")))
+    totals = a.groupBy("feature").agg(F.sum("na").alias("ta"))
+    lookup = (running_sum_by_value(merged, ["feature"], "value", ["na"])
+              .join(F.broadcast(totals), "feature").where(F.col("ta") > 0)
+              .select("feature", "value", (F.col("cum_na") / F.col("ta")).alias("Fa"),
+                      ((F.col("cum_na") - F.col("na")) / F.col("ta")).alias("Fa_minus")))
     per_value = current.groupBy(*group_cols, "feature", "value").agg(F.count(F.lit(1)).alias("nb"))
     wg = Window.partitionBy(*group_cols, "feature").orderBy("value")
     joined = (per_value.join(lookup, ["feature", "value"])

@@ -142,3 +142,17 @@ def test_daily_psi_and_batch_ks_shapes(spark, sf001):
     assert daily.select("day").distinct().count() * 3 == daily.count()
     bk = d.batch_ks_drift(spark, sf001)
     assert bk.where("d_stat > d_stat_stepwise + 1e-12").count() == 0
+
+
+def test_value_block_running_sums_match_single_window(spark):
+    from churnlens.functions.ranking import running_sum_by_value
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v), int(n)) for v, n in zip(np.unique(rng.normal(size=500).round(4)), rng.integers(1, 5, 500))]
+    rows += [("b", float(v), 1) for v in range(40)]
+    df = spark.createDataFrame(rows, "feature string, value double, n long")
+    split = running_sum_by_value(df, ["feature"], "value", ["n"], n_blocks=8, split_above=0)
+    whole = running_sum_by_value(df, ["feature"], "value", ["n"])
+    key = lambda r: (r.feature, r.value)
+    a = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in split.collect()), key=repr)
+    b = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in whole.collect()), key=repr)
+    assert a == b
