@@ -70,6 +70,10 @@ def running_sum_by_value(df: DataFrame, partition_cols: list[str], value_col: st
     range, so a partition with many distinct values is not one task. Smaller
     inputs use one window per partition, which is cheaper to plan and run.
     """
+    # The input is a table of distinct values; keep it so that sizing it and
+    # summing over it evaluate the upstream plan once.
+    from pyspark import StorageLevel
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     largest = df.groupBy(*partition_cols).count().agg(F.max("count")).first()[0] or 0
     if largest <= split_above:
         w = Window.partitionBy(*partition_cols).orderBy(value_col)
