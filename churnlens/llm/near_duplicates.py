@@ -201,7 +201,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     block = F.pmod(F.xxhash64("doc", "pivot"), F.col("blocks")).cast("int")
     units = (members.join(cuts, "pivot").withColumn("block", block)
              .groupBy("doc").agg(F.collect_list(F.struct("pivot", "block", "blocks")).alias("units")))
-    rows_to_compare = (texts.dropDuplicates(["doc"]).join(met.select("doc", "pivots").join(units, "doc"), "doc")
+    rows_to_compare = (texts.join(met.select("doc", "pivots").join(units, "doc"), "doc").dropDuplicates(["doc"])
                        .join(signed.select("doc", "bands").dropDuplicates(["doc"]), "doc")
                        .mapInArrow(_gram_rows(n), "doc long, bands array<long>, pivots array<long>, "
                                    "units array<struct<pivot:long,block:int,blocks:int>>, grams array<long>"))
