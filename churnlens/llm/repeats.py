@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import sha256_text, table
@@ -139,9 +139,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     anchors are counted (see ``anchors``); those found in one place only are out,
     and only around the repeated ones are windows of twice the length formed and
     counted, until ``min_words`` is reached or none is left. Windows travel as
-    hashes. A document sends each of its windows once, so the commonest passage
-    has a row for each document at most, and it is aggregated and joined in a
-    stream, never held. Exact copies are found first by the text's hash, and one
+    hashes, once for each document that has them, and a sort puts equal ones next
+    to each other; the commonest may have a row for each document, and Spark
+    spills what doesn't fit in memory. Exact copies are found first by the text's hash, and one
     of them stands for all.
 
     Null and blank texts come back as they are. Rows with a null id lose only
@@ -162,15 +162,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     for size in level_sizes(min_words, first_words):
         looked = singles if state is None else singles.join(state, "doc")
         windows = looked.mapInArrow(_candidates(size, min_words, before), "hash long, doc long, pos int, again boolean")
-        # one shuffle serves both the count and the join on it
-        windows = windows.repartition("hash")
-        seen = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.max("again").alias("twice"))
+        same = Window.partitionBy("hash").orderBy("doc")
+        earlier, later = F.lag("doc").over(same).isNotNull(), F.lead("doc").over(same).isNotNull()
         if size < min_words:
-            state = (windows.select("hash", "doc").join(seen.where("first < last or twice").select("hash"), "hash")
-                     .groupBy("doc").agg(F.collect_list("hash").alias("hashes")))
+            found = windows.select("doc", "hash", (earlier | later | F.col("again")).alias("repeats"))
+            state = found.where("repeats").groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
         else:
-            state = (windows.select("hash", "doc", "pos").join(seen.where("first < last").select("hash", "first"), "hash")
-                     .where("doc > first").groupBy("doc").agg(F.collect_list("pos").alias("starts")))
+            found = windows.select("doc", "pos", earlier.alias("repeats"))
+            state = found.where("repeats").groupBy("doc").agg(F.collect_list("pos").alias("starts"))
         before = size
 
     kinds = {f.name: f.dataType.simpleString() for f in texts.schema.fields}
