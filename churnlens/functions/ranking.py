@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.sources.store import ensure_checkpoint_dir
+
 # Hash values are 32-bit; the top 12 bits give 4096 blocks per group.
 HASH_BLOCK_SHIFT = 20
 
@@ -55,32 +57,20 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], block_size
     return out.drop("_blk", *[f"_o_{c}" for c in value_cols])
 
 
-SPLIT_ABOVE_ROWS = 2_000_000
-
-
 def running_sum_by_value(df: DataFrame, partition_cols: list[str], value_col: str, sum_cols: list[str],
-                         n_blocks: int = 64, split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+                         n_blocks: int = 64) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ``value_col`` order within
     ``partition_cols``, plus ``next_value`` (the following distinct value).
 
-    Rows must be unique per (partition, value). When the largest partition
-    holds more than ``split_above`` rows, values are cut into about
+    Rows must be unique per (partition, value). Values are cut into about
     ``n_blocks`` ranges per partition at approximate quantiles, each range is
     summed in parallel, and range offsets come from a table with one row per
-    range, so a partition with many distinct values is not one task. Smaller
-    inputs use one window per partition, which is cheaper to plan and run.
+    range, so a partition with many distinct values is not one task.
     """
-    # The input is a table of distinct values; keep it so that sizing it and
-    # summing over it evaluate the upstream plan once.
-    from pyspark import StorageLevel
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    largest = df.groupBy(*partition_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= split_above:
-        w = Window.partitionBy(*partition_cols).orderBy(value_col)
-        out = df
-        for c in sum_cols:
-            out = out.withColumn(f"cum_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        return out.withColumn("next_value", F.lead(value_col).over(w))
+    # The input, a table of distinct values, is read three times; a checkpoint
+    # keeps it without holding executor memory.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     qs = F.array(*[F.lit(i / n_blocks) for i in range(1, n_blocks)])
     bounds = df.groupBy(*partition_cols).agg(
         F.array_distinct(F.percentile_approx(value_col, qs, 10_000)).alias("_bounds"))

@@ -73,10 +73,14 @@ def chi_square_pvalue(observed: list[float], expected: list[float]) -> float:
                 return 0.0
             continue
         stat += (o - e) ** 2 / e
-    dof = len(observed) - 1
+    return chi_square_tail(stat, len(observed) - 1)
+
+
+def chi_square_tail(stat: float, dof: int) -> float:
+    """Chance of a chi-square value of ``stat`` or more with ``dof`` degrees of freedom."""
     if dof <= 0:
         return 1.0
-    return _gammq(dof / 2.0, stat / 2.0)
+    return 0.0 if math.isinf(stat) else _gammq(dof / 2.0, stat / 2.0)
 
 
 def _ks_exact_pvalue(d: float, n1: int, n2: int) -> float | None:

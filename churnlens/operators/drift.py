@@ -174,10 +174,12 @@ def psi(baseline: DataFrame, current: DataFrame, group_cols: list[str] | None =
     usable = {f: e for f, e in edges.items() if len(e) >= 2}
     t0 = {f: sum((SHARE_FLOOR - b) * math.log(SHARE_FLOOR / b) for b in s) for f, s in shares.items()}
 
+    # a constant baseline has no bins, but values other than its own are out of range
+    constant = _lookup({f: e[0] for f, e in edges.items() if len(e) == 1}, F.col("value"))
+    bin_col = F.when(F.col("value") != constant, F.lit(-1))
     if usable:
-        bin_col = F.when(F.col("feature").isin(list(usable)), bin_of(F.col("value"), edges_literal(usable)))
-    else:
-        bin_col = F.lit(None).cast("int")
+        bin_col = F.when(F.col("feature").isin(list(usable)), bin_of(F.col("value"), edges_literal(usable))) \
+            .otherwise(bin_col)
     counts = current.select(*g, "feature", bin_col.alias("bin")).groupBy(*g, "feature", "bin").agg(
         F.count(F.lit(1)).alias("nc"))
     w = Window.partitionBy(*g, "feature")
@@ -205,8 +207,7 @@ def psi(baseline: DataFrame, current: DataFrame, group_cols: list[str] | None =
     return per_group.select(
         *g, "feature", value.alias("psi"), nb_col.cast("long").alias("n_baseline"),
         F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
-        F.when(F.col("feature").isin(list(usable) or [""]), F.coalesce("n_out_of_range", F.lit(0)))
-        .otherwise(F.lit(0)).cast("long").alias("n_out_of_range"),
+        F.coalesce("n_out_of_range", F.lit(0)).cast("long").alias("n_out_of_range"),
     )
 
 
@@ -288,7 +289,9 @@ def column_drift_inputs(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Per feature, everything the drift tests need, in one row:
 
     n_a, n_b, distinct_a, distinct_all, d_stat, wasserstein (W1), std_a and
-    js (base-2 Jensen-Shannon distance of value shares).
+    js (base-2 Jensen-Shannon distance of value shares), chi_square (Pearson's
+    statistic of the current counts against the baseline's shares; infinite if a
+    value is new), and low_a, low_b (counts of the smallest value).
     """
     e = ecdf(value_counts(baseline, current))
     w1_term = F.abs(F.col("Fa") - F.col("Fb")) * (F.col("next_value") - F.col("value"))
@@ -306,14 +309,10 @@ def column_drift_inputs(baseline: DataFrame, current: DataFrame) -> DataFrame:
         F.max(F.abs(F.col("Fa") - F.col("Fb"))).alias("d_stat"),
         F.sum(F.coalesce(w1_term, F.lit(0.0))).alias("wasserstein"),
         F.sum(kl(p) + kl(q)).alias("_jsd2"),
+        F.sum(F.when(F.col("na") > 0, F.pow(F.col("nb") - p * F.col("tb"), F.lit(2)) / (p * F.col("tb")))
+              .otherwise(F.lit(math.inf))).alias("chi_square"),
+        F.min_by("na", "value").alias("low_a"), F.min_by("nb", "value").alias("low_b"),
     )
     moments = baseline.groupBy("feature").agg(F.stddev_pop("value").alias("std_a"))
     return (stats.join(moments, "feature", "left")
             .withColumn("js", F.sqrt(F.greatest(F.col("_jsd2") / 2, F.lit(0.0)))).drop("_jsd2"))
-
-
-def small_value_counts(baseline: DataFrame, current: DataFrame, max_distinct: int) -> DataFrame:
-    """(feature, value, na, nb) for features with at most ``max_distinct`` distinct values overall."""
-    vc = value_counts(baseline, current)
-    few = vc.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") <= max_distinct)
-    return vc.join(F.broadcast(few.select("feature")), "feature")

@@ -149,6 +149,12 @@ def select_features(ranked: list[tuple[str, float | None, int, int]],
     return chosen or [f for f, _, _, _ in ranked]
 
 
+def _number(name: str) -> Column:
+    """A feature as a number; NaN counts as missing."""
+    value = F.col(f"`{name}`").cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 @dataclass
 class Scaler:
     """Mean and population deviation per feature, fitted on training rows."""
@@ -160,7 +166,7 @@ class Scaler:
     def fit(cls, train: DataFrame, features: list[str]) -> "Scaler":
         aggs = []
         for f in features:
-            v = F.col(f"`{f}`").cast("double")
+            v = _number(f)
             aggs += [F.avg(v).alias(f"m_{f}"), F.stddev_pop(v).alias(f"s_{f}")]
         row = train.agg(*aggs).first()
         means = {f: float(row[f"m_{f}"]) if row[f"m_{f}"] is not None else 0.0 for f in features}
@@ -171,5 +177,5 @@ class Scaler:
         return cls(means, stds)
 
     def columns(self, features: list[str]) -> list[Column]:
-        return [((F.col(f"`{f}`").cast("double") - F.lit(self.means[f])) / F.lit(self.stds[f])).alias(f)
+        return [((_number(f) - F.lit(self.means[f])) / F.lit(self.stds[f])).alias(f)
                 for f in features]

@@ -82,6 +82,7 @@ def _block_topk(k: int):
         cid = c["id"].to_numpy()
         # squared Euclidean distances, block by block
         d2 = (np.sum(qv * qv, axis=1)[:, None] + np.sum(cv * cv, axis=1)[None, :] - 2.0 * qv @ cv.T)
+        scale = float(np.max(np.sum(cv * cv, axis=1)))
         out_id, out_nid, out_d = [], [], []
         for i, qid in enumerate(q["id"].to_numpy()):
             row = d2[i]
@@ -89,8 +90,10 @@ def _block_topk(k: int):
             if not mask.any():
                 continue
             idx = np.nonzero(mask)[0]
-            # exact distances for the closest candidates (the expansion above can lose precision)
-            take = idx[np.argsort(row[idx], kind="stable")[: min(len(idx), 4 * k + 8)]]
+            # exact distances for all within the k-th one and a margin (the expansion above loses precision)
+            near = row[idx]
+            upto = np.partition(near, k - 1)[k - 1] if len(idx) > k else np.inf
+            take = idx[near <= upto + 1e-9 * (1.0 + scale + float(qv[i] @ qv[i]))]
             exact = np.sum((cv[take] - qv[i]) ** 2, axis=1)
             order = np.lexsort((cid[take], exact))[:k]
             out_id += [qid] * len(order)

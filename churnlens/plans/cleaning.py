@@ -20,7 +20,7 @@ from churnlens.functions.parsing import strip_ws
 from churnlens.functions.timegrid import MICROS_PER_SECOND, utc_day
 from churnlens.operators import clean
 from churnlens.sources.store import Store, ensure_checkpoint_dir
-from churnlens.sources.tables import SCHEMAS, read_table, table_path
+from churnlens.sources.tables import SCHEMAS, file_schema, read_table, table_path
 
 
 # -- guarded scan ------------------------------------------------------------
@@ -109,7 +109,7 @@ BINARY_MAP_SUBSCRIBERS_SQL = (
 def labeled_rows(spark: SparkSession, data_dir: str, label: str = "Churn") -> DataFrame:
     """Latest record per customer with a usable 0/1 label, label kept apart."""
     raw = read_table(spark, data_dir, "subscriber_records")
-    if label not in raw.columns:
+    if label not in file_schema(spark, data_dir, "subscriber_records").names:
         raise ValueError(f"label column {label!r} is missing from subscriber_records")
     return labeled_from_raw(raw, label)
 
@@ -215,7 +215,7 @@ FROM latest l JOIN nv USING (customerID)
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export column with its normalised name and the role operators pick it by."""
-    schema = read_table(spark, data_dir, "subscriber_records").schema
+    schema = file_schema(spark, data_dir, "subscriber_records")
     return spark.createDataFrame(
         [(f.name, normalize_name(f.name), column_role(f), i + 1) for i, f in enumerate(schema.fields)],
         "column string, normalized string, role string, position int",

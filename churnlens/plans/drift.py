@@ -392,15 +392,12 @@ DISTANCE_THRESHOLD = 0.1
 def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_rows: int) -> list[tuple]:
     """(column, test, statistic, drifted) per column.
 
-    Spark reduces each column to a few numbers (ECDF distances, value counts of
-    low-cardinality columns); the test choice and p-values are then evaluated
-    on the driver from those numbers.
+    Spark reduces each column to a few numbers over all of its values (ECDF
+    distances, the chi-square statistic); the test choice and p-values are then
+    evaluated on the driver from those numbers.
     """
     bl, cl = drift.long_values(base, columns), drift.long_values(cur, columns)
     inputs = {r.feature: r for r in drift.column_drift_inputs(bl, cl).collect()}
-    few = {}
-    for r in drift.small_value_counts(bl, cl, 2 * CATEGORICAL_MAX_DISTINCT).collect():
-        few.setdefault(r.feature, []).append((r.value, r.na, r.nb))
     out = []
     for col in columns:
         r = inputs.get(col)
@@ -411,20 +408,12 @@ def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_row
             if not categorical:
                 test, stat = "ks", stats.ks_2samp_pvalue(float(r.d_stat), int(r.n_a), int(r.n_b))
             else:
-                counts = sorted(few.get(col, []))
                 if r.distinct_all <= 2:
-                    key = counts[0][0]
-                    pa = sum(na for v, na, nb in counts if v == key) / r.n_a
-                    pb = sum(nb for v, na, nb in counts if v == key) / r.n_b
-                    if len(counts) == 1:
-                        stat = 1.0
-                    else:
-                        stat = stats.two_proportion_z_pvalue(pa, int(r.n_a), pb, int(r.n_b))
-                    test = "z"
+                    test, stat = "z", 1.0
+                    if r.distinct_all == 2:
+                        stat = stats.two_proportion_z_pvalue(r.low_a / r.n_a, int(r.n_a), r.low_b / r.n_b, int(r.n_b))
                 else:
-                    k = r.n_b / r.n_a
-                    test = "chi_square"
-                    stat = stats.chi_square_pvalue([nb for _, _, nb in counts], [na * k for _, na, _ in counts])
+                    test, stat = "chi_square", stats.chi_square_tail(r.chi_square, r.distinct_all - 1)
             out.append((col, test, float(stat), stat < P_VALUE_THRESHOLD))
         else:
             if not categorical:

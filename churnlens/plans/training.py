@@ -10,6 +10,7 @@ first stage re-encodes and scales raw records.
 from __future__ import annotations
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -43,7 +44,7 @@ from churnlens.operators.features import (
     select_features,
     target_correlations,
 )
-from churnlens.sources.store import Store
+from churnlens.sources.store import Store, checkpointed
 from churnlens.sources.tables import read_table
 
 
@@ -115,7 +116,7 @@ class FeatureTable:
 
 def build_features(rows: DataFrame, threshold: float = CORRELATION_THRESHOLD) -> FeatureTable:
     enc = Encoding.fit(rows)
-    encoded = enc.encode(rows, ["customer_id"]).cache()
+    encoded = checkpointed(enc.encode(rows, ["customer_id"]))
     ranked = rank_correlations(target_correlations(encoded, enc.feature_names()))
     return FeatureTable(enc, ranked, select_features(ranked, threshold), encoded)
 
@@ -185,11 +186,10 @@ def prepare_training(ft: FeatureTable, smote_k: int = 5, oversample: bool = True
     split = sampling.stratified_split(labelled)
     with_split = wide.join(split.select("customer_id", "split"), "customer_id")
     scaler = Scaler.fit(with_split.where("split = 'train'"), ft.selected)
-    arrays = scaled_arrays(with_split, scaler, ft.selected).cache()
+    arrays = checkpointed(scaled_arrays(with_split, scaler, ft.selected))
     train = arrays.where("split = 'train'").drop("split")
     test = arrays.where("split = 'test'").drop("split")
-    synthetic = (sampling.smote(train, k=smote_k) if oversample
-                 else sampling.smote(train.limit(0), k=smote_k)).cache()
+    synthetic = checkpointed(sampling.smote(train if oversample else train.limit(0), k=smote_k))
     return TrainingSet(ft.selected, scaler, split, train, test, synthetic, ft)
 
 
@@ -377,7 +377,7 @@ def cross_validate_rows(resampled: DataFrame, n_features: int, models: list[str]
     would leave it idle. ``extra`` tasks (callables) share the same pool; their
     results are appended after the fold results.
     """
-    folded = fold_rows(resampled, profile.folds).cache()
+    folded = checkpointed(fold_rows(resampled, profile.folds))
     tasks = [(m, f) for m in models for f in range(profile.folds)]
 
     def run(task):
@@ -389,7 +389,6 @@ def cross_validate_rows(resampled: DataFrame, n_features: int, models: list[str]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, tasks + list(extra or [])))
-    folded.unpersist()
     return results
 
 
@@ -422,7 +421,7 @@ def test_metrics(scored: DataFrame) -> tuple[float, float, float, float]:
 def compare_candidates(ts: TrainingSet, profile: ModelProfile = SERVICE_SETTINGS, models: list[str] = CANDIDATES):
     """Leaderboard rows and fitted models: CV on the resampled set, test metrics on
     the test split. Fold fits and final fits share one pool of concurrent fits."""
-    resampled = ts.resampled().cache()
+    resampled = checkpointed(ts.resampled())
     finals = [lambda m=m: ("final", m, fit(m, resampled, len(ts.features), profile)) for m in models]
     results = cross_validate_rows(resampled, len(ts.features), models, profile, extra=finals)
     fitted = {r[1]: r[2] for r in results if r[0] == "final"}
@@ -513,11 +512,18 @@ LEADERBOARD_SCHEMA = ("model string, cv_accuracy_mean double, cv_accuracy_std do
                       "new_version bigint, assigned_stage string")
 
 
+def current_registry(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """The published registry and what jobs have registered since; their row of a version is the newer one."""
+    published, own = read_table(spark, data_dir, "model_registry"), store.read_latest("model_registry")
+    if own is None:
+        return published
+    return own.unionByName(published.join(own.select("version"), "version", "left_anti"))
+
+
 def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, archive_previous: bool,
               winner: str, unit: PipelineModel) -> int:
-    # The registry table is the source of truth; each run writes a new snapshot
-    # of it with this run's version, so reruns give the same registry.
-    registry = read_table(spark, data_dir, "model_registry")
+    """Save ``unit`` under the next version number and add it to the registry."""
+    registry = current_registry(spark, data_dir, store)
     new_version = int(registry.agg(F.max("version")).first()[0] or 0) + 1
     path = store.model_dir(f"attrition_classifier/{new_version}")
     unit.save(path)
@@ -527,7 +533,7 @@ def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, arch
         updated = updated.withColumn("stage_updated_at", F.when(F.col("stage") == stage, now)
                                      .otherwise(F.col("stage_updated_at"))) \
             .withColumn("stage", F.when(F.col("stage") == stage, F.lit("Archived")).otherwise(F.col("stage")))
-    new_row = spark.createDataFrame([(new_version, "attrition_classifier", stage, winner)],
+    new_row = spark.createDataFrame([(new_version, f"attrition_{winner}", stage, uuid.uuid4().hex)],
                                     "version long, model_name string, stage string, run_id string") \
         .withColumn("created_at", now).withColumn("stage_updated_at", now)
     store.replace("model_registry", updated.unionByName(new_row))
@@ -541,7 +547,7 @@ def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile
     ts = training_set(spark, data_dir)
     rows, best, fitted = compare_candidates(ts, profile)
     store = Store.for_dataset(spark, data_dir)
-    registry = read_table(spark, data_dir, "model_registry")
+    registry = current_registry(spark, data_dir, store)
     has_production = registry.where(F.col("stage") == "Production").limit(1).count() > 0
     stage = "Staging" if has_production else "Production"
     winner = rows[best][0]
@@ -622,12 +628,11 @@ def drift_retrain(spark: SparkSession, data_dir: str, threshold: float = 0.2,
     wide = ft.wide()
     if report["is_drift"] and n_cur > 0:
         prod = self_labelled_production(spark, data_dir) if self_labelled else labelled_production(spark, data_dir)
-        combined = align_union(wide, prod.withColumnRenamed("event_id", "customer_id")
-                               .withColumn("customer_id", F.col("customer_id").cast("string")))
+        combined = align_union(wide, prod.withColumn("customer_id", F.col("event_id").cast("string")))
         source = "combined"
     else:
         combined, source = wide, "features_only"
-    combined = combined.cache()
+    combined = checkpointed(combined)
     n_rows = combined.count()
     features = [c for c in ft.selected if c in combined.columns]
     table = FeatureTable(ft.encoding, ft.ranked, features, combined.select("customer_id", *features, LABEL))
@@ -666,20 +671,21 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
     """
     rows = _subscribers(spark, data_dir, drop_unlabelled=True)
     folds = sampling.stratified_folds(rows.select("customer_id", F.col(LABEL).alias("label")), profile.folds)
-    rows = rows.join(folds.select("customer_id", "fold"), "customer_id").cache()
+    rows = checkpointed(rows.join(folds.select("customer_id", "fold"), "customer_id"))
     tasks = []
     for f in range(profile.folds):
         train_rows = rows.where(F.col("fold") != f).drop("fold")
         held = rows.where(F.col("fold") == f).drop("fold")
         ft = build_features(train_rows)
         scaler = Scaler.fit(ft.wide(), ft.selected)
-        train_arr = scaled_arrays(ft.wide().withColumn("split", F.lit("train")), scaler, ft.selected).drop("split")
+        train_arr = checkpointed(
+            scaled_arrays(ft.wide().withColumn("split", F.lit("train")), scaler, ft.selected).drop("split"))
         synthetic = sampling.smote(train_arr)
-        resampled = train_arr.select(F.col("customer_id").alias("id"), "label", "features").unionByName(
-            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features")).cache()
+        resampled = checkpointed(train_arr.select(F.col("customer_id").alias("id"), "label", "features").unionByName(
+            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features")))
         held_wide = ft.encoding.encode(held, ["customer_id"]).select(
             "customer_id", *[F.col(f"`{c}`") for c in ft.selected], LABEL).withColumn("split", F.lit("test"))
-        held_arr = scaled_arrays(held_wide, scaler, ft.selected).drop("split")
+        held_arr = checkpointed(scaled_arrays(held_wide, scaler, ft.selected).drop("split"))
         for m in models:
             def task(m=m, f=f, resampled=resampled, held_arr=held_arr, n=len(ft.selected)):
                 model = fit(m, resampled, n, profile)

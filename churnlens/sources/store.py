@@ -41,6 +41,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(output_root(spark) + "/_rdd_checkpoints")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder; what follows has a short plan and holds no executor memory."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
@@ -77,10 +83,18 @@ class Store:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def _versions(self, name: str) -> list[str]:
+        return [v for v in self._list_dirs(self.table_dir(name)) if v.startswith("v=")]
+
     def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                        fmt: str = "parquet") -> str:
-        """Write ``df`` as the newest version of table ``name`` and return its path."""
-        path = f"{self.table_dir(name)}/v={_run_id()}"
+        """Write ``df`` as the newest version of table ``name`` and return its path.
+
+        Versions are numbered from 1. The number is one above every folder's,
+        complete or not, so the order of names is the order of writes.
+        """
+        number = max([0, *(int(v[2:].partition("-")[0]) for v in self._versions(name))]) + 1
+        path = f"{self.table_dir(name)}/v={number:012d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -88,8 +102,7 @@ class Store:
         return path
 
     def latest_path(self, name: str) -> str | None:
-        versions = [v for v in self._list_dirs(self.table_dir(name)) if v.startswith("v=")]
-        complete = [v for v in versions if self.exists(f"{self.table_dir(name)}/{v}/_SUCCESS")]
+        complete = [v for v in self._versions(name) if self.exists(f"{self.table_dir(name)}/{v}/_SUCCESS")]
         return f"{self.table_dir(name)}/{complete[-1]}" if complete else None
 
     def read_latest(self, name: str, fmt: str = "parquet") -> DataFrame | None:
@@ -147,11 +160,11 @@ class Store:
 
     def read_batches(self, name: str) -> DataFrame | None:
         """All committed micro-batches, one attempt per batch id."""
-        from pyspark.sql import functions as F
-
         path = self.batch_dir(name)
         if not self.exists(path):
             return None
-        df = self.spark.read.option("basePath", path).parquet(path)
-        first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return df.join(F.broadcast(first), ["batch_id", "attempt"]).drop("attempt")
+        chosen = []
+        for batch in self._list_dirs(path):
+            attempts = [f"{path}/{batch}/{a}" for a in self._list_dirs(f"{path}/{batch}")]
+            chosen += [a for a in attempts if self.exists(f"{a}/_SUCCESS")][:1]
+        return self.spark.read.option("basePath", path).parquet(*chosen).drop("attempt") if chosen else None

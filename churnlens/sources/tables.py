@@ -87,6 +87,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The columns that a table's files really have, in their order."""
+    return spark.read.parquet(table_path(data_dir, name)).schema
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 

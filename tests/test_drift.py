@@ -145,13 +145,18 @@ def test_daily_psi_and_batch_ks_shapes(spark, sf001):
 
 
 def test_value_block_running_sums_match_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     from churnlens.functions.ranking import running_sum_by_value
     rng = np.random.default_rng(9)
     rows = [("a", float(v), int(n)) for v, n in zip(np.unique(rng.normal(size=500).round(4)), rng.integers(1, 5, 500))]
     rows += [("b", float(v), 1) for v in range(40)]
     df = spark.createDataFrame(rows, "feature string, value double, n long")
-    split = running_sum_by_value(df, ["feature"], "value", ["n"], n_blocks=8, split_above=0)
-    whole = running_sum_by_value(df, ["feature"], "value", ["n"])
+    split = running_sum_by_value(df, ["feature"], "value", ["n"], n_blocks=8)
+    one = Window.partitionBy("feature").orderBy("value")
+    whole = df.withColumn("cum_n", F.sum("n").over(one.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("next_value", F.lead("value").over(one))
     key = lambda r: (r.feature, r.value)
     a = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in split.collect()), key=repr)
     b = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in whole.collect()), key=repr)
