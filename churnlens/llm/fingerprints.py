@@ -101,16 +101,16 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id are left out; of rows that repeat an id, one is used. A
     single document is its own next one.
     """
-    texts = (docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-             .where("doc is not null").dropDuplicates(["doc"]))
-    before = predecessors(texts.select("doc", F.char_length("text").alias("n_chars")))
+    rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("doc is not null")
+    texts = rows.dropDuplicates(["doc"])  # moves the texts, so what needs no joined text starts from the rows
+    before = predecessors(rows.groupBy("doc").agg(F.max(F.char_length("text")).alias("n_chars")))
     starts = texts.join(before, "doc").select(
         F.col("before").alias("doc"), F.col("doc").alias("next"),
         F.substring("text", F.lit(1), F.floor(F.col("before_chars") / 2).cast("int")).alias("start"))
     n = F.char_length("text")
     edited = texts.join(starts, "doc").select("doc", "text", "next", F.concat(
         F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), "start").alias("edited"))
-    prints = fingerprints(edited, lexicon(texts, low_share, high_share), ["text", "edited"])
+    prints = fingerprints(edited, lexicon(rows, low_share, high_share), ["text", "edited"])
     both = prints.groupBy("doc").agg(F.max(F.when(F.col("kind") == 0, F.col("prints"))).alias("own"),
                                      F.max(F.when(F.col("kind") == 1, F.col("prints"))).alias("new"))
     found = cut(edited.join(both, "doc", "left").select(
