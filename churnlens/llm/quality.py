@@ -18,7 +18,7 @@ def words(text: Column) -> Column:
 
 
 def repeated_words(tokens: Column, size: int = WINDOW) -> Column:
-    """How many words lie in windows of ``size`` words that occur twice or more in the text."""
+    """How many words lie in windows of ``size`` words, a power of two, that occur twice or more in the text."""
 
     def covered(hashes: Column) -> Column:
         ranked = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -36,9 +36,15 @@ def repeated_words(tokens: Column, size: int = WINDOW) -> Column:
             lambda s, i: F.struct((i + size).alias("upto"), (s["n"] + i + size - F.greatest(s["upto"], i)).alias("n")),
             lambda s: s["n"])
 
+    def doubled(width: int):
+        """Hashes of windows of twice ``width`` words from those of ``width``; the last ones reach beyond the text."""
+        return lambda hs: F.zip_with(hs, F.slice(hs, width + 1, F.size(hs)), lambda a, b: F.xxhash64(a, b))
+
     def in_text(all_words: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(1), F.size(all_words) - (size - 1)),
-                             lambda i: F.xxhash64(F.slice(all_words, i, size)))
+        hashes, width = F.transform(all_words, lambda w: F.xxhash64(w)), 1
+        while width < size:
+            hashes, width = bind(hashes, doubled(width)), 2 * width
+        hashes = F.slice(hashes, F.lit(1), F.size(all_words) - (size - 1))
         return bind(hashes, lambda hs: F.when(F.size(F.array_distinct(hs)) == F.size(hs), 0).otherwise(covered(hs)))
 
     return F.when(F.size(tokens) <= size, 0).otherwise(bind(tokens, in_text)).cast("long")
@@ -58,8 +64,8 @@ def measures(text: Column, tokens: Column) -> dict[str, Column]:
 
 def standard_rules(text: Column, tokens: Column, m: dict[str, Column]) -> dict[str, Column]:
     """Reasons to reject a document. The limits leave prose of any language alone."""
-    letters = F.char_length(F.regexp_replace(text, r"[^\p{L}]", ""))
-    capitals = F.char_length(F.regexp_replace(text, r"[^\p{Lu}]", ""))
+    letters = F.char_length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+    capitals = F.char_length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
     stutter = bind(tokens, lambda ws: F.size(F.filter(
         F.zip_with(ws, F.slice(ws, 2, F.size(ws)), lambda a, b: a == b), lambda same: same)))
     return {
