@@ -181,7 +181,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 .agg(F.collect_list(F.struct("page", "first")).alias("r")).select("file", "r.page", "r.first"))
     files = written.select("file").distinct().join(revisits, "file", "left").select(
         "file", F.col("page").alias("pages"), F.col("first").alias("firsts"))
-    return cut(files.repartition("file").mapInArrow(_normalise(f"{folder}/whole", f"{folder}/records"),
+    return cut(files.repartition(max(1, files.count()), "file").mapInArrow(_normalise(f"{folder}/whole", f"{folder}/records"),
                                                     "file string, page long, offset long, length long"))
 
 
@@ -218,7 +218,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             file.close()
 
     kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
-    return index.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(
+    n_files = index.select("file").distinct().count()  # rows are small, archives are not: a task for about each file
+    return index.repartition(max(1, n_files), "file").sortWithinPartitions("file", "offset").mapInArrow(
         run, "page long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 
