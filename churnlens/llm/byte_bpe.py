@@ -133,7 +133,7 @@ class Codec:
         if "words" not in own:
             whole = PerfectHash.__new__(PerfectHash)
             vars(whole).update(own["hash"])
-            own["words"] = WordCache(piece_encoder(whole, own["ranks"], self.pattern), self.pattern)
+            own["words"] = WordCache(piece_encoder(whole, own["ranks"], self.pattern), self.pattern, most=1_500_000)
         return own["words"]
 
     def decode(self, ids: bytes) -> bytes:
