@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.clean import BINARY_COLUMNS, MULTI_LEVEL_COLUMNS, binary_code
+from churnlens.operators.clean import BINARY_COLUMNS, DOCUMENTED_LEVELS, MULTI_LEVEL_COLUMNS, binary_code
 
 MAX_LEVELS = 10_000  # distinct values per encoded column that may be fitted
 LABEL_ENCODED_COLUMNS = ["gender", "Partner", "Dependents", "PhoneService", "PaperlessBilling"]
@@ -118,6 +118,27 @@ class Encoding:
                 + ["No_internet_service", "No_phone_service"])
 
 
+def model_features() -> list[Column]:
+    """The eight model features of a subscriber record, encoded as in training; TotalCharges must be a number already."""
+    def has(column: str, level: str) -> Column:
+        return F.coalesce(F.col(column) == level, F.lit(False))
+
+    no_internet = has("InternetService", "No")
+    for column, levels in DOCUMENTED_LEVELS.items():
+        if "No internet service" in levels:
+            no_internet = no_internet | has(column, "No internet service")
+    return [
+        F.col("tenure").cast("double").alias("tenure"),
+        has("InternetService", "Fiber optic").alias("InternetService_Fiber_optic"),
+        has("Contract", "Two year").alias("Contract_Two_year"),
+        has("PaymentMethod", "Electronic check").alias("PaymentMethod_Electronic_check"),
+        no_internet.cast("long").alias("No_internet_service"),
+        F.col("TotalCharges").cast("double").alias("TotalCharges"),
+        F.col("MonthlyCharges").cast("double").alias("MonthlyCharges"),
+        binary_code(F.col("PaperlessBilling")).cast("long").alias("PaperlessBilling"),
+    ]
+
+
 def target_correlations(encoded: DataFrame, features: list[str], label: str = LABEL) -> list[tuple[str, float | None, int]]:
     """(feature, |Pearson r| with the label, rows used) for every feature, in one pass.
 

@@ -39,8 +39,9 @@ def baseline_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.dedupe_prediction_log(read_table(spark, data_dir, "prediction_log"))
+def current_wide(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
+    """Distinct events of ``log``, by default the service's own."""
+    return clean.dedupe_prediction_log(read_table(spark, data_dir, "prediction_log") if log is None else log)
 
 
 def baseline_long(spark: SparkSession, data_dir: str, features: list[str] = FEATURES) -> DataFrame:
@@ -159,9 +160,11 @@ PSI_REPORT_SCHEMA = ("status string, reason string, numeric_columns array<string
                      "psi_threshold double")
 
 
-def psi_drift_report(spark: SparkSession, data_dir: str, threshold: float = PSI_THRESHOLD) -> DataFrame:
+def psi_drift_report(spark: SparkSession, data_dir: str, threshold: float = PSI_THRESHOLD,
+                     log: DataFrame | None = None) -> DataFrame:
     """One-row drift verdict from per-feature PSI; written as a JSON report with the run time."""
-    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
+    with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir, log)
+                    .select("event_id", *FEATURES)) as (base, cur):
         n_base, n_cur = base.count(), cur.count()
         rows = drift.psi(drift.long_values(base, FEATURES), drift.long_values(cur, FEATURES), features=FEATURES)
         report = psi_report(rows, n_base, n_cur, threshold)
@@ -206,13 +209,13 @@ def batch_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 MEAN_FEATURES = ["tenure", "No_internet_service", "TotalCharges", "MonthlyCharges", "PaperlessBilling"]
 
 
-def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_means(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Mean and count of each numeric feature per scoring request, NaN ignored.
 
     One aggregate per request (map-side combined), unpivoted afterwards, so
     the shuffle carries one partial row per request and task.
     """
-    cur = current_wide(spark, data_dir)
+    cur = current_wide(spark, data_dir, log)
     aggs = []
     for f in MEAN_FEATURES:
         v = F.col(f).cast("double")

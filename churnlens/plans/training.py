@@ -44,6 +44,7 @@ from churnlens.operators.features import (
     select_features,
     target_correlations,
 )
+from churnlens.plans.evaluation import report_rows
 from churnlens.sources.store import Store, checkpointed
 from churnlens.sources.tables import read_table
 
@@ -525,15 +526,15 @@ def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, arch
     """Save ``unit`` under the next version number and add it to the registry."""
     registry = current_registry(spark, data_dir, store)
     new_version = int(registry.agg(F.max("version")).first()[0] or 0) + 1
-    path = store.model_dir(f"attrition_classifier/{new_version}")
-    unit.save(path)
+    run_id = uuid.uuid4().hex
+    unit.save(store.model_path(run_id))
     now = F.current_timestamp()
     updated = registry
     if archive_previous:
         updated = updated.withColumn("stage_updated_at", F.when(F.col("stage") == stage, now)
                                      .otherwise(F.col("stage_updated_at"))) \
             .withColumn("stage", F.when(F.col("stage") == stage, F.lit("Archived")).otherwise(F.col("stage")))
-    new_row = spark.createDataFrame([(new_version, f"attrition_{winner}", stage, uuid.uuid4().hex)],
+    new_row = spark.createDataFrame([(new_version, f"attrition_{winner}", stage, run_id)],
                                     "version long, model_name string, stage string, run_id string") \
         .withColumn("created_at", now).withColumn("stage_updated_at", now)
     store.replace("model_registry", updated.unionByName(new_row))
@@ -553,7 +554,8 @@ def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile
     winner = rows[best][0]
     unit = scoring_unit(ts, fitted[winner])
     version = _register(spark, data_dir, store, stage, True, winner, unit)
-    store.write_report("winner_classification_report", _report(predict(fitted[winner], ts.test)))
+    store.write_report("winner_classification_report", report_rows(
+        predict(fitted[winner], ts.test).withColumn("prediction", F.col("prediction").cast("int"))))
     out = []
     for i, r in enumerate(rows):
         win = i == best
@@ -561,14 +563,6 @@ def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile
     return spark.createDataFrame(out, LEADERBOARD_SCHEMA)
 
 
-def _report(scored: DataFrame) -> DataFrame:
-    from churnlens.operators import evaluation as ev
-    cells = ev.cell_counts(scored.withColumn("prediction", F.col("prediction").cast("int")), [])
-    return cells.select(ev.accuracy().alias("accuracy"), ev.weighted("precision").alias("precision"),
-                        ev.weighted("recall").alias("recall"), ev.weighted("f1").alias("f1"),
-                        *[F.col(ev.cell(a, b)) for a, b in ev.CELLS])
-
-
 def align_union(features: DataFrame, production: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows of ``features`` followed by ``production`` rows on the common columns,
     in the first table's order; rows without a label are dropped. Without a

@@ -148,6 +148,10 @@ class Store:
     def model_dir(self, name: str) -> str:
         return f"{self.root}/models/{name}/v={_run_id()}"
 
+    def model_path(self, run_id: str) -> str:
+        """Where the model of a registry entry is saved."""
+        return f"{self.root}/models/registered/{run_id}"
+
     # -- idempotent micro-batch sink ---------------------------------------
     def batch_dir(self, name: str) -> str:
         return f"{self.root}/batches/{name}"

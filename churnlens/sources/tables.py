@@ -7,7 +7,8 @@ of silently changing types downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D, _B, _TS = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType()
@@ -66,6 +67,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_weights": _schema(("version", _L), ("feature", _S), ("weight", _D)),
 }
 
+# Texts that stand for a missing value in CSV exports.
+MISSING_MARKS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+]
+
 # The key of each table: rows that agree on it are copies of one record.
 TABLE_KEYS = {
     "subscriber_records": "customerID",
@@ -119,24 +126,44 @@ def read_csv(spark: SparkSession, path: str, fallback: str | None = None,
              schema: T.StructType | None = None) -> DataFrame:
     """Read a headered CSV export, trying ``fallback`` when ``path`` does not exist.
 
-    With a schema the file is read with it (the production setting); without
-    one, types are inferred. Unparsable numbers become NULL rather than failing
-    the job, and NaN in floating columns becomes NULL.
+    Columns are found by their header, in any order; those that the schema lacks
+    are left out, and one that the file lacks is an error. Without a schema all
+    columns are text. Quoted fields may hold line breaks, so a file is read by
+    one task: export large tables as a folder of files. Empty fields and the
+    usual marks of missing values are null, as are numbers that can't be read;
+    times without an offset are in UTC.
     """
-    from pyspark.sql import functions as F
-
     for candidate in (path, fallback):
         if candidate and _exists(spark, candidate):
-            reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-            reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-            df = reader.csv(candidate)
-            return df.select(*[
-                F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name)
-                if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
-                for f in df.schema.fields])
+            text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(candidate)
+            fields = schema.fields if schema is not None else text.schema.fields
+            absent = [f.name for f in fields if f.name not in text.columns]
+            if absent:
+                raise ValueError(f"{candidate!r} has no column {', '.join(absent)}")
+            return text.select(*[_typed(f.name, f.dataType).alias(f.name) for f in fields])
     raise FileNotFoundError(f"neither {path!r} nor {fallback!r} exists")
 
 
+def _typed(name: str, to: T.DataType) -> Column:
+    """A CSV field as a value of type ``to``."""
+    text = F.when(~F.col(f"`{name}`").isin("", *MISSING_MARKS), F.col(f"`{name}`"))
+    if isinstance(to, T.StringType):
+        return text
+    if isinstance(to, T.TimestampType):
+        has_offset = text.rlike(r"(Z|[+-]\d\d:?\d\d)$")
+        return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast(to)
+    if isinstance(to, T.LongType):
+        number = text.try_cast("double")  # whole numbers are often exported as 12.0
+        return F.coalesce(text.try_cast(to), F.when(number == F.floor(number), number.try_cast(to)))
+    return text.try_cast(to)
+
+
+def read_subscriber_export(spark: SparkSession, path: str, fallback: str | None = None) -> DataFrame:
+    """The subscriber export from a CSV file or folder, typed, without the customer's identifier."""
+    fields = [f for f in SCHEMAS["subscriber_records"].fields if f.name != "customerID"]
+    return read_csv(spark, path, fallback, T.StructType(fields))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.clean import drop_columns
 from churnlens.sources.store import Store
-from churnlens.sources.tables import SCHEMAS, read_csv, read_table
+from churnlens.sources.tables import SCHEMAS, read_csv, read_subscriber_export, read_table
 
 
 def test_csv_round_trip_with_declared_schema(spark, sf0001, tmp_path):
@@ -26,6 +26,27 @@ def test_csv_missing_everywhere_fails(spark, tmp_path):
         read_csv(spark, str(tmp_path / "a.csv"), fallback=str(tmp_path / "b.csv"))
 
 
+def test_subscriber_export_keeps_text_and_reads_missing_marks(spark, tmp_path):
+    # A made-up export: columns in another order, quoted line breaks and quotes, marks of missing values.
+    names = ["tenure", "customerID"] + [f.name for f in SCHEMAS["subscriber_records"].fields
+                                        if f.name not in ("tenure", "customerID")]
+    def line(**values):
+        return ",".join(values.get(n, "") for n in names) + "\n"
+    path = tmp_path / "export.csv"
+    path.write_text(",".join(names) + "\n"
+                    + line(tenure="12.0", customerID="a", gender='"x, ""y""\r\nz\u00e9"', Partner=" No ", TotalCharges=" ",
+                           MonthlyCharges="20.5", updated_at="2026-01-02 03:04:05.123456")
+                    + line(tenure="NaN", Partner='""', Dependents="NA", Churn="na", MonthlyCharges="x"), newline="")
+    back = read_subscriber_export(spark, str(path))
+    first, second = sorted(back.collect(), key=lambda r: r.tenure is None)
+    assert "customerID" not in back.columns and back.columns[0] == "gender"
+    assert (first.tenure, first.gender, first.Partner, first.TotalCharges, first.MonthlyCharges) == (
+        12, 'x, "y"\r\nz\u00e9', " No ", " ", 20.5)
+    assert back.where("unix_micros(updated_at) = 1767323045123456").count() == 1
+    assert (second.tenure, second.Partner, second.Dependents, second.Churn, second.MonthlyCharges) == (
+        None, None, None, "na", None)
+
+
 def test_drop_columns_ignores_absent(spark):
     df = spark.createDataFrame([(1, "x")], "customerID long, gender string")
     assert drop_columns(df, ["customerID", "nope"]).columns == ["gender"]
