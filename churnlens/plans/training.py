@@ -286,7 +286,8 @@ def estimator(name: str, n_features: int, n_rows_weight: float, profile: ModelPr
         return LogisticRegression(maxIter=profile.lr_max_iter, regParam=1.0 / max(n_rows_weight, 1.0),
                                   elasticNetParam=0.0, standardization=False, weightCol="weight", **common)
     if name == "random_forest":
-        return RandomForestClassifier(numTrees=profile.rf_trees, featureSubsetStrategy="sqrt",
+        # Deep trees: remember each row's node instead of walking down from the root at every level.
+        return RandomForestClassifier(numTrees=profile.rf_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True,
                                       maxDepth=profile.rf_max_depth, seed=profile.seed, weightCol="weight",
                                       minInstancesPerNode=1, **common)
     if name == "boosted_trees":
