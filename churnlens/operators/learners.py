@@ -1,0 +1,348 @@
+"""Boosted trees and a small neural network, several models fitted in the same passes.
+
+Cross-validation fits one model per fold on nearly the same rows. Both learners
+here take *instances*: training rows tagged with the model that learns from
+them (``model`` int, ``id``, ``label`` 0/1, ``weight``, ``features`` array of
+equal length). Every pass over the instances serves all models at once, so five
+folds and a final fit need as many Spark jobs as one fit.
+
+Spark holds the instances, partitioned by id, as NumPy blocks; a pass returns
+sums whose size depends on the models, never on the rows. Tasks refer only to
+NumPy, pandas and their own closures, so executors need no other package.
+"""
+
+from __future__ import annotations
+
+import json
+import pickle
+
+import numpy as np
+import pandas as pd
+from pyspark import RDD, StorageLevel, keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnlens.sources.store import ensure_checkpoint_dir
+
+CHECKPOINT_ROUNDS = 25  # boosting rounds that a lost executor may have to repeat
+
+
+def instance_blocks(instances: DataFrame, partitions: int) -> RDD:
+    """The instances as cached blocks of arrays, in an order that depends on their ids only."""
+    def pack(frames):
+        for pdf in frames:
+            if len(pdf):
+                yield pd.DataFrame({"block": [pickle.dumps({
+                    "model": pdf["model"].to_numpy("int64"), "y": pdf["label"].to_numpy("float64"),
+                    "w": pdf["weight"].to_numpy("float64"), "x": np.vstack(pdf["features"].to_numpy())})]})
+
+    ordered = instances.select("model", "id", "label", "weight", "features").repartition(partitions, "id") \
+        .sortWithinPartitions("id", "model")
+    return ordered.mapInPandas(pack, "block binary").rdd.map(lambda r: pickle.loads(r.block)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _summed(blocks: RDD, kernel):
+    """The sum of ``kernel(block)`` over all blocks; None if there are none."""
+    def total(part):
+        out = None
+        for block in part:
+            value = kernel(block)
+            out = value if out is None else out + value
+        return [out]
+
+    return blocks.mapPartitions(total).treeReduce(lambda a, b: b if a is None else a if b is None else a + b)
+
+
+# -- boosted trees -------------------------------------------------------------------
+
+def _walker():
+    """Node reached by each row in the first ``levels`` levels of its model's tree."""
+    def walk(bins, model, feature, cut, levels):
+        rows, node = np.arange(len(bins)), np.zeros(len(bins), dtype="int64")
+        for level in range(levels):
+            at = (1 << level) - 1 + node
+            node = 2 * node + (bins[rows, feature[model, at]] > cut[model, at])
+        return node
+
+    return walk
+
+
+def _best_splits(hist: np.ndarray, min_rows: int):
+    """Best split of every node from its sums by feature and bin.
+
+    ``hist`` has the axes feature, node, bin and (gradient, curvature, rows).
+    Returns gain, feature, cut and the sums left and right of the cut; a node
+    without a useful split has gain 0 and keeps all its rows on the left.
+    """
+    left = np.cumsum(hist, axis=2)
+    total = left[:, :, -1:, :]
+    right = total - left
+
+    def score(s):
+        return s[..., 0] ** 2 / np.maximum(s[..., 1], 1e-12)
+
+    gain = score(left) + score(right) - score(total)
+    allowed = (left[..., 2] >= min_rows) & (right[..., 2] >= min_rows) & \
+        (left[..., 1] > 1e-3) & (right[..., 1] > 1e-3)
+    gain = np.where(allowed, gain, 0.0).transpose(1, 0, 2)
+    nodes, _, n_bins = gain.shape
+    best = gain.reshape(nodes, -1).argmax(axis=1)
+    feature, cut, at = best // n_bins, best % n_bins, np.arange(nodes)
+    gain = gain[at, feature, cut]
+    split = gain > 1e-9
+    cut = np.where(split, cut, n_bins)
+    sums = np.stack([np.where(split[:, None], left[feature, at, best % n_bins], total[0, :, 0]),
+                     np.where(split[:, None], right[feature, at, best % n_bins], 0.0)], axis=1)
+    return np.where(split, gain, 0.0), feature, cut, sums
+
+
+def fit_boosted_trees(instances: DataFrame, models: int, rounds: int = 500, step: float = 0.05, max_leaves: int = 31,
+                      max_bins: int = 255, min_rows: int = 20, partitions: int = 1) -> list["BoostedTrees"]:
+    """Gradient boosting on the logistic loss, one result for each model number.
+
+    Features are cut at up to ``max_bins - 1`` approximate quantiles of the
+    model's own rows. Trees grow level by level to at most ``max_leaves``
+    leaves; each level is one pass. A model without rows predicts 0.5.
+    """
+    ensure_checkpoint_dir(instances.sparkSession)
+    depth = max(1, (max_leaves - 1).bit_length())
+    width = instances.agg(F.max(F.size("features"))).first()[0] or 1
+    quantiles = F.array(*[F.lit(i / max_bins) for i in range(1, max_bins)])
+    fitted = {r.model: r for r in instances.groupBy("model").agg(
+        F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("label")).alias("wy"),
+        *[F.percentile_approx(F.col("features")[j], quantiles, F.lit(10_000)).alias(f"q{j}") for j in range(width)],
+    ).collect()}
+    edges = [[np.unique(fitted[m][f"q{j}"]) if m in fitted else np.zeros(0) for j in range(width)]
+             for m in range(models)]
+    share = [min(max(fitted[m].wy / fitted[m].w, 1e-6), 1 - 1e-6) if m in fitted else 0.5 for m in range(models)]
+    start = np.log(np.array(share) / (1 - np.array(share)))
+    walk = _walker()
+
+    def binned(block):
+        bins = np.zeros(block["x"].shape, dtype="int16")
+        for m in np.unique(block["model"]):
+            own = block["model"] == m
+            for j, cuts in enumerate(edges[m]):
+                bins[own, j] = np.searchsorted(cuts, block["x"][own, j])
+        return {"model": block["model"], "y": block["y"], "w": block["w"], "bins": bins,
+                "margin": start[block["model"]]}
+
+    def histogram(feature, cut, level):
+        nodes = 1 << level
+
+        def kernel(block):
+            p = 1.0 / (1.0 + np.exp(-block["margin"]))
+            g, h = block["w"] * (p - block["y"]), block["w"] * p * (1 - p)
+            at = (block["model"] * nodes + walk(block["bins"], block["model"], feature, cut, level)) * max_bins
+            size = models * nodes * max_bins
+            return np.stack([np.stack([np.bincount(at + block["bins"][:, j], weights=v, minlength=size)
+                                       for v in (g, h, None)], axis=-1).reshape(models * nodes, max_bins, 3)
+                             for j in range(width)])
+
+        return kernel
+
+    def grown(feature, cut, value):
+        def kernel(block):
+            leaf = walk(block["bins"], block["model"], feature, cut, depth)
+            return {**block, "margin": block["margin"] + value[block["model"], leaf]}
+
+        return kernel
+
+    source = instance_blocks(instances, partitions)
+    state, before = source.map(binned).persist(StorageLevel.MEMORY_AND_DISK), source
+    trees = []
+    for number in range(rounds if fitted else 0):
+        feature = np.zeros((models, (1 << depth) - 1), dtype="int64")
+        cut = np.full(feature.shape, max_bins, dtype="int64")
+        for level in range(depth):
+            hist = _summed(state, histogram(feature, cut, level))  # the first one stores this round's margins
+            if level == 0:
+                before.unpersist()
+            gain, f, c, sums = _best_splits(hist, min_rows)
+            nodes = 1 << level
+            gain, f, c = (a.reshape(models, nodes) for a in (gain, f, c))
+            sums = sums.reshape(models, nodes, 2, 3)
+            if level == depth - 1:  # the last level's weakest splits go where there would be too many leaves
+                leaves = (sums[..., 2] > 0).sum(axis=(1, 2))
+                for m in np.nonzero(leaves > max_leaves)[0]:
+                    splits = np.nonzero(gain[m] > 0)[0]
+                    for n in splits[np.argsort(gain[m][splits], kind="stable")][:leaves[m] - max_leaves]:
+                        c[m, n] = max_bins
+                        sums[m, n] = [sums[m, n].sum(axis=0), np.zeros(3)]
+            feature[:, nodes - 1:2 * nodes - 1], cut[:, nodes - 1:2 * nodes - 1] = f, c
+        sums = sums.reshape(models, 2 * nodes, 3)
+        value = np.where(sums[..., 2] > 0, -step * sums[..., 0] / np.maximum(sums[..., 1], 1e-12), 0.0)
+        trees.append((feature, cut, value))
+        if number + 1 < rounds:
+            before, state = state, state.map(grown(feature, cut, value)).persist(StorageLevel.MEMORY_AND_DISK)
+            if (number + 1) % CHECKPOINT_ROUNDS == 0:
+                state.checkpoint()
+    state.unpersist()
+    return [BoostedTrees(state=json.dumps({
+        "edges": [e.tolist() for e in edges[m]], "start": float(start[m]), "depth": depth,
+        "feature": [t[0][m].tolist() for t in trees], "cut": [t[1][m].tolist() for t in trees],
+        "value": [t[2][m].tolist() for t in trees]})) for m in range(models)]
+
+
+# -- neural network ------------------------------------------------------------------
+
+def minimise(x: np.ndarray, max_iter: int, tol: float = 1e-4, patience: int = 10, memory: int = 10):
+    """L-BFGS as a generator: yields points, is sent (loss, gradient) of each, returns the last accepted point.
+
+    Stops when ``patience`` iterations in a row improve the loss by less than ``tol``.
+    """
+    loss, grad = yield x
+    pairs, idle = [], 0
+    for _ in range(max_iter):
+        direction, alphas = -grad, []
+        for s, y in reversed(pairs):
+            alphas.append(s @ direction / (s @ y))
+            direction = direction - alphas[-1] * y
+        if pairs:
+            s, y = pairs[-1]
+            direction = direction * (s @ y) / (y @ y)
+        for (s, y), alpha in zip(pairs, reversed(alphas)):
+            direction = direction + (alpha - y @ direction / (s @ y)) * s
+        length = 1.0 if pairs else 1.0 / max(1.0, float(np.linalg.norm(grad)))
+        for _ in range(20):
+            new_loss, new_grad = yield x + length * direction
+            if new_loss <= loss + 1e-4 * length * (grad @ direction):
+                break
+            length /= 2
+        else:
+            return x
+        s, y = length * direction, new_grad - grad
+        if s @ y > 1e-12:
+            pairs = [*pairs, (s, y)][-memory:]
+        idle = idle + 1 if loss - new_loss < tol else 0
+        x, loss, grad = x + s, new_loss, new_grad
+        if idle >= patience:
+            return x
+    return x
+
+
+def _network(layers: list[int]):
+    """Forward pass (activations of every layer; the last is the log-odds) for flat parameters."""
+    def unpack(flat):
+        at, out = 0, []
+        for a, b in zip(layers, layers[1:]):
+            out.append((flat[at:at + a * b].reshape(a, b), flat[at + a * b:at + a * b + b]))
+            at += a * b + b
+        return out
+
+    def forward(flat, x):
+        weights, acts = unpack(flat), [x]
+        for i, (w, b) in enumerate(weights):
+            z = acts[-1] @ w + b
+            acts.append(z if i == len(weights) - 1 else np.maximum(z, 0.0))
+        return weights, acts
+
+    return forward
+
+
+def fit_networks(instances: DataFrame, models: int, hidden: tuple[int, ...] = (64, 32), max_iter: int = 1000,
+                 l2: float = 1e-4, seed: int = 42, partitions: int = 1) -> list["Network"]:
+    """Feed-forward networks with ReLU layers on the unweighted logistic loss, one for each model number.
+
+    Every pass returns loss and gradient of all models that have not converged.
+    A model without rows keeps its random start.
+    """
+    counts = {r.model: r.n for r in instances.groupBy("model").agg(F.count("*").alias("n")).collect()}
+    width = instances.agg(F.max(F.size("features"))).first()[0] or 1
+    layers = [width, *hidden, 1]
+    rng = np.random.default_rng(seed)
+    start = np.concatenate([rng.uniform(-1, 1, a * b + b) * np.sqrt(6.0 / (a + b)) for a, b in zip(layers, layers[1:])])
+    forward = _network(layers)
+
+    def losses(points):
+        def kernel(block):
+            out = np.zeros((models, len(start) + 1))
+            for m, flat in points.items():
+                own = block["model"] == m
+                y = block["y"][own]
+                weights, acts = forward(flat, block["x"][own])
+                z = acts[-1][:, 0]
+                delta, grads = (1.0 / (1.0 + np.exp(-z)) - y)[:, None], []
+                for i in range(len(weights) - 1, -1, -1):
+                    grads[:0] = [(acts[i].T @ delta).ravel(), delta.sum(axis=0)]
+                    delta = (delta @ weights[i][0].T) * (acts[i] > 0)
+                out[m] = np.concatenate([[np.sum(np.logaddexp(0.0, z) - y * z)], *grads])
+            return out
+
+        return kernel
+
+    blocks = instance_blocks(instances, partitions)
+    result = {m: start for m in range(models)}
+    searches = {m: minimise(start, max_iter) for m in counts}
+    points = {m: next(s) for m, s in searches.items()}
+    while points:
+        sums = _summed(blocks, losses(points))
+        following = {}
+        for m, x in points.items():
+            n = counts[m]
+            try:
+                following[m] = searches[m].send((sums[m, 0] / n + l2 / (2 * n) * (x @ x), sums[m, 1:] / n + l2 / n * x))
+            except StopIteration as done:
+                result[m] = done.value
+        points = following
+    blocks.unpersist()
+    return [Network(state=json.dumps({"layers": layers, "weights": result[m].tolist()})) for m in range(models)]
+
+
+# -- fitted models -------------------------------------------------------------------
+
+class _Fitted(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``probability`` (vector) and ``prediction`` to rows with a ``vec`` column; can be a stage of a saved pipeline."""
+
+    state = Param(Params._dummy(), "state", "the fitted model as JSON", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, state: str = "{}"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _scorer(self, fitted: dict):
+        """A function from a matrix of rows to their log-odds."""
+        raise NotImplementedError
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        log_odds = self._scorer(json.loads(self.getOrDefault("state")))
+
+        def score(vectors: pd.Series) -> pd.Series:
+            if not len(vectors):
+                return pd.Series([], dtype="float64")
+            return pd.Series(1.0 / (1.0 + np.exp(-log_odds(np.vstack(vectors.to_numpy())))))
+
+        p = F.pandas_udf(score, "double")(vector_to_array("vec"))
+        return dataset.withColumn("_p", p).withColumn("probability", array_to_vector(F.array(1 - F.col("_p"), "_p"))) \
+            .withColumn("prediction", (F.col("_p") > 0.5).cast("double")).drop("_p")
+
+
+class BoostedTrees(_Fitted):
+    """Fitted by ``fit_boosted_trees``."""
+
+    def _scorer(self, fitted: dict):
+        edges = [np.array(e) for e in fitted["edges"]]
+        trees = [(np.array([f]), np.array([c]), np.array(v))
+                 for f, c, v in zip(fitted["feature"], fitted["cut"], fitted["value"])]
+        walk, start, depth = _walker(), fitted["start"], fitted["depth"]
+
+        def log_odds(x):
+            bins = np.stack([np.searchsorted(e, x[:, j]) for j, e in enumerate(edges)], axis=1)
+            one = np.zeros(len(x), dtype="int64")
+            return start + sum((v[walk(bins, one, f, c, depth)] for f, c, v in trees), np.zeros(len(x)))
+
+        return log_odds
+
+
+class Network(_Fitted):
+    """Fitted by ``fit_networks``."""
+
+    def _scorer(self, fitted: dict):
+        forward, weights = _network(fitted["layers"]), np.array(fitted["weights"])
+        return lambda x: forward(weights, x)[1][-1][:, 0]

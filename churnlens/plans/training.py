@@ -3,7 +3,7 @@
 Flow: latest record per customer -> encode (binary codes, named one-hot
 indicators, merged service flags, numerics) -> rank by |r| with churn -> keep
 |r| > 0.18 -> stratified 80/20 split -> scale on train -> SMOTE on train ->
-fit and compare MLlib classifiers -> save the winner as one PipelineModel whose
+fit and compare four classifiers -> save the winner as one PipelineModel whose
 first stage re-encodes and scales raw records.
 """
 
@@ -13,21 +13,17 @@ import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.parsing import parse_decimal, yes_no_label
-from churnlens.operators import clean, sampling
+from churnlens.operators import clean, learners, sampling
 from churnlens.operators.features import (
     CORRELATION_THRESHOLD,
     LABEL,
@@ -266,7 +262,7 @@ class ModelProfile:
     rf_max_depth: int = 30
     gbt_rounds: int = 500
     gbt_step: float = 0.05
-    gbt_max_depth: int = 5  # at most 32 leaves
+    gbt_max_leaves: int = 31
     gbt_bins: int = 255
     mlp_hidden: tuple[int, int] = (64, 32)
     mlp_max_iter: int = 1000
@@ -278,47 +274,77 @@ SERVICE_SETTINGS = ModelProfile()
 CANDIDATES = ["logistic", "random_forest", "boosted_trees", "mlp"]
 
 
-def estimator(name: str, n_features: int, n_rows_weight: float, profile: ModelProfile = SERVICE_SETTINGS):
+def estimator(name: str, total_weight: float, profile: ModelProfile = SERVICE_SETTINGS):
     """An MLlib estimator reading 'vec', 'label' and 'weight'."""
-    common = dict(featuresCol="vec", labelCol="label")
+    common = dict(featuresCol="vec", labelCol="label", weightCol="weight")
     if name == "logistic":
         # L2 with C = 1 on a summed loss equals Spark's mean loss with regParam = 1 / sum(weights).
-        return LogisticRegression(maxIter=profile.lr_max_iter, regParam=1.0 / max(n_rows_weight, 1.0),
-                                  elasticNetParam=0.0, standardization=False, weightCol="weight", **common)
+        return LogisticRegression(maxIter=profile.lr_max_iter, regParam=1.0 / max(total_weight, 1.0),
+                                  elasticNetParam=0.0, standardization=False, **common)
     if name == "random_forest":
         # Deep trees: remember each row's node instead of walking down from the root at every level.
         return RandomForestClassifier(numTrees=profile.rf_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True,
-                                      maxDepth=profile.rf_max_depth, seed=profile.seed, weightCol="weight",
-                                      minInstancesPerNode=1, **common)
-    if name == "boosted_trees":
-        return GBTClassifier(maxIter=profile.gbt_rounds, stepSize=profile.gbt_step, maxDepth=profile.gbt_max_depth,
-                             maxBins=profile.gbt_bins, seed=profile.seed, weightCol="weight", **common)
-    if name == "mlp":
-        return MultilayerPerceptronClassifier(layers=[n_features, *profile.mlp_hidden, 2],
-                                              maxIter=profile.mlp_max_iter, seed=profile.seed, **common)
+                                      maxDepth=profile.rf_max_depth, seed=profile.seed, minInstancesPerNode=1, **common)
     raise ValueError(name)
 
 
-def with_weights(rows: DataFrame) -> DataFrame:
-    """Balanced class weights joined onto the rows (one row per class, broadcast)."""
-    w = sampling.class_weights(rows)
-    return rows.join(F.broadcast(w.select("label", "weight")), "label").withColumn("vec", array_to_vector("features"))
+def with_weights(instances: DataFrame) -> DataFrame:
+    """Class weights that balance each model's own rows (one row per model and class, broadcast)."""
+    model = Window.partitionBy("model")
+    weights = instances.groupBy("model", "label").agg(F.count("*").alias("n")).select(
+        "model", "label", (F.sum("n").over(model) / (F.count("*").over(model) * F.col("n"))).alias("weight"))
+    return instances.join(F.broadcast(weights), ["model", "label"])
 
 
 ROWS_PER_PARTITION = 200_000
+FIT_PARALLELISM = 8  # concurrent fits; each is a chain of small jobs on a right-sized input
+
+
+def fit_models(instances: DataFrame, models: int, names: list[str], profile: ModelProfile = SERVICE_SETTINGS,
+               parallelism: int = FIT_PARALLELISM) -> dict:
+    """Fit every candidate on the rows of every model number; the result's keys are (name, number).
+
+    ``instances`` holds training rows (id, label, features) with the ``model``
+    that learns from them. Boosted trees and networks fit all models in the same
+    passes; the others run one fit per model. All share a pool of threads, as
+    iterative learners issue many small jobs. Partitions hold ~200k rows: on
+    small sets the overhead of tasks, not the arithmetic, is the cost.
+    """
+    instances = checkpointed(with_weights(instances))
+    sizes = {r.model: (r.n, r.w) for r in instances.groupBy("model").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w")).collect()}
+    partitions = max(1, math.ceil(sum(n for n, _ in sizes.values()) / ROWS_PER_PARTITION))
+
+    def boosted_trees():
+        return learners.fit_boosted_trees(instances, models, profile.gbt_rounds, profile.gbt_step,
+                                          profile.gbt_max_leaves, profile.gbt_bins, partitions=partitions)
+
+    def mlp():
+        return learners.fit_networks(instances, models, profile.mlp_hidden, profile.mlp_max_iter, seed=profile.seed,
+                                     partitions=partitions)
+
+    def single(name, model):
+        n, weight = sizes.get(model, (0, 0.0))
+        rows = instances.where(F.col("model") == model).repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)), "id") \
+            .sortWithinPartitions("id").withColumn("vec", array_to_vector("features")).cache()
+        fitted = estimator(name, float(weight), profile).fit(rows)
+        rows.unpersist()
+        return fitted
+
+    together = {"boosted_trees": boosted_trees, "mlp": mlp}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        shared = {name: pool.submit(together[name]) for name in names if name in together}
+        alone = {(name, m): pool.submit(single, name, m) for name in names if name not in together
+                 for m in range(models)}
+        out = {key: task.result() for key, task in alone.items()}
+        for name, task in shared.items():
+            out |= {(name, m): fitted for m, fitted in enumerate(task.result())}
+    return out
 
 
-def fit(name: str, rows: DataFrame, n_features: int, profile: ModelProfile = SERVICE_SETTINGS):
-    """Fit one candidate. The cached training rows get one partition per
-    ~200k rows: iterative learners run one job per iteration, and on small sets
-    the per-task overhead, not the arithmetic, is the cost."""
-    weighted = with_weights(rows)
-    n_rows = weighted.count()
-    weighted = weighted.repartition(max(1, math.ceil(n_rows / ROWS_PER_PARTITION))).cache()
-    n = weighted.agg(F.sum("weight")).first()[0] or 0.0
-    model = estimator(name, n_features, float(n), profile).fit(weighted)
-    weighted.unpersist()
-    return model
+def fit(name: str, rows: DataFrame, profile: ModelProfile = SERVICE_SETTINGS):
+    """Fit one candidate on all ``rows`` (id, label, features)."""
+    return fit_models(rows.withColumn("model", F.lit(0)), 1, [name], profile)[name, 0]
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
@@ -328,7 +354,7 @@ def predict(model, rows: DataFrame) -> DataFrame:
 
 def train_and_predict(spark: SparkSession, data_dir: str, name: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     ts = training_set(spark, data_dir)
-    model = fit(name, ts.resampled(), len(ts.features), profile)
+    model = fit(name, ts.resampled(), profile)
     scored = predict(model, ts.test)
     return scored.select("customer_id", "label", F.col("p1").alias("probability"),
                          F.col("prediction").cast("int").alias("prediction"))
@@ -366,32 +392,27 @@ def accuracy_of(scored: DataFrame) -> float:
     return float(r or 0.0)
 
 
-FIT_PARALLELISM = 8  # concurrent fits; each is a chain of small jobs on a cached, right-sized input
+def held_out_accuracy(fitted: dict, held: DataFrame, names: list[str], folds: int) -> list[tuple[str, int, float]]:
+    """(candidate, fold, accuracy) of each fold's models on the rows of ``held`` with that fold."""
+    tasks = [(name, f) for name in names for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        found = list(pool.map(lambda t: accuracy_of(predict(fitted[t], held.where(F.col("fold") == t[1]))), tasks))
+    return [(name, f, a) for (name, f), a in zip(tasks, found)]
 
 
-def cross_validate_rows(resampled: DataFrame, n_features: int, models: list[str],
-                        profile: ModelProfile = SERVICE_SETTINGS, parallelism: int = FIT_PARALLELISM,
-                        extra: list | None = None) -> list[tuple[str, int, float]]:
-    """(model, fold, accuracy) for every candidate and fold.
+def cross_validate_rows(resampled: DataFrame, names: list[str], profile: ModelProfile = SERVICE_SETTINGS,
+                        final: bool = False) -> tuple[list[tuple[str, int, float]], dict]:
+    """(candidate, fold, accuracy) for every candidate and fold and, if ``final``, each candidate fitted on all rows.
 
-    Fits run concurrently from a thread pool: iterative learners issue one
-    small job per iteration, so several fits keep the cluster busy where one
-    would leave it idle. ``extra`` tasks (callables) share the same pool; their
-    results are appended after the fold results.
+    Model number f learns from all folds but f; the number after the last fold learns from all rows.
     """
     folded = checkpointed(fold_rows(resampled, profile.folds))
-    tasks = [(m, f) for m in models for f in range(profile.folds)]
-
-    def run(task):
-        if callable(task):
-            return task()
-        m, f = task
-        model = fit(m, folded.where(F.col("fold") != f), n_features, profile)
-        return m, f, accuracy_of(predict(model, folded.where(F.col("fold") == f)))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks + list(extra or [])))
-    return results
+    models = profile.folds + int(final)
+    instances = folded.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(models - 1)))) \
+        .where(F.col("model") != F.col("fold"))
+    fitted = fit_models(instances, models, names, profile)
+    return (held_out_accuracy(fitted, folded, names, profile.folds),
+            {name: fitted[name, profile.folds] for name in names} if final else {})
 
 
 def cv_summary(results: list[tuple[str, int, float]]) -> dict[str, tuple[float, float]]:
@@ -406,7 +427,7 @@ def cv_summary(results: list[tuple[str, int, float]]) -> dict[str, tuple[float,
 def cross_validate(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Accuracy of each candidate on each of five stratified folds, plus mean and deviation."""
     ts = training_set(spark, data_dir)
-    results = cross_validate_rows(ts.resampled(), len(ts.features), CANDIDATES, profile)
+    results, _ = cross_validate_rows(ts.resampled(), CANDIDATES, profile)
     summary = cv_summary(results)
     rows = [(m, f, a, None) for m, f, a in results] + [(m, -1, mean, std) for m, (mean, std) in summary.items()]
     return spark.createDataFrame(rows, "model string, fold int, accuracy double, accuracy_std double")
@@ -422,12 +443,9 @@ def test_metrics(scored: DataFrame) -> tuple[float, float, float, float]:
 
 def compare_candidates(ts: TrainingSet, profile: ModelProfile = SERVICE_SETTINGS, models: list[str] = CANDIDATES):
     """Leaderboard rows and fitted models: CV on the resampled set, test metrics on
-    the test split. Fold fits and final fits share one pool of concurrent fits."""
-    resampled = checkpointed(ts.resampled())
-    finals = [lambda m=m: ("final", m, fit(m, resampled, len(ts.features), profile)) for m in models]
-    results = cross_validate_rows(resampled, len(ts.features), models, profile, extra=finals)
-    fitted = {r[1]: r[2] for r in results if r[0] == "final"}
-    cv = cv_summary([r for r in results if r[0] != "final"])
+    the test split. Fold fits and final fits run together."""
+    results, fitted = cross_validate_rows(ts.resampled(), models, profile, final=True)
+    cv = cv_summary(results)
     rows = []
     for m in models:
         acc, prec, rec, f1 = test_metrics(predict(fitted[m], ts.test))
@@ -490,7 +508,7 @@ def saved_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit encoding, scaler and logistic model, save them as one unit, reload,
     and score raw latest records with both."""
     ts = training_set(spark, data_dir)
-    model = fit("logistic", ts.resampled(), len(ts.features))
+    model = fit("logistic", ts.resampled())
     unit = scoring_unit(ts, model)
     store = Store.for_dataset(spark, data_dir)
     path = store.model_dir("attrition_classifier")
@@ -667,7 +685,7 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
     rows = _subscribers(spark, data_dir, drop_unlabelled=True)
     folds = sampling.stratified_folds(rows.select("customer_id", F.col(LABEL).alias("label")), profile.folds)
     rows = checkpointed(rows.join(folds.select("customer_id", "fold"), "customer_id"))
-    tasks = []
+    parts, held_parts, selected = [], [], []
     for f in range(profile.folds):
         train_rows = rows.where(F.col("fold") != f).drop("fold")
         held = rows.where(F.col("fold") == f).drop("fold")
@@ -676,18 +694,23 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
         train_arr = checkpointed(
             scaled_arrays(ft.wide().withColumn("split", F.lit("train")), scaler, ft.selected).drop("split"))
         synthetic = sampling.smote(train_arr)
-        resampled = checkpointed(train_arr.select(F.col("customer_id").alias("id"), "label", "features").unionByName(
-            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features")))
+        parts.append(train_arr.select(F.col("customer_id").alias("id"), "label", "features").unionByName(
+            synthetic.select(F.col("synthetic_id").cast("string").alias("id"), "label", "features"))
+            .withColumn("model", F.lit(f)))
         held_wide = ft.encoding.encode(held, ["customer_id"]).select(
             "customer_id", *[F.col(f"`{c}`") for c in ft.selected], LABEL).withColumn("split", F.lit("test"))
-        held_arr = checkpointed(scaled_arrays(held_wide, scaler, ft.selected).drop("split"))
-        for m in models:
-            def task(m=m, f=f, resampled=resampled, held_arr=held_arr, n=len(ft.selected)):
-                model = fit(m, resampled, n, profile)
-                return m, f, accuracy_of(predict(model, held_arr)), n
-            tasks.append(task)
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-        out = list(pool.map(lambda t: t(), tasks))
+        held_parts.append(scaled_arrays(held_wide, scaler, ft.selected).drop("split").withColumn("fold", F.lit(f)))
+        selected.append(len(ft.selected))
+
+    def together(frames: list[DataFrame]) -> DataFrame:
+        """The folds' rows in one table; arrays of folds with fewer features end in zeros, which no model can use."""
+        return reduce(DataFrame.unionByName, [
+            df.withColumn("features", F.concat("features", F.array_repeat(F.lit(0.0), max(selected) - n)))
+            for df, n in zip(frames, selected)])
+
+    fitted = fit_models(together(parts), profile.folds, models, profile)
+    scored = held_out_accuracy(fitted, checkpointed(together(held_parts)), models, profile.folds)
+    out = [(m, f, a, selected[f]) for m, f, a in scored]
     summary = cv_summary([(m, f, a) for m, f, a, _ in out])
     result = [(m, f, a, None, n) for m, f, a, n in out] + [(m, -1, mean, std, None)
                                                             for m, (mean, std) in summary.items()]

@@ -1,0 +1,63 @@
+"""Boosted trees and networks: hand-worked leaves, shared passes, limits, and saving."""
+
+from __future__ import annotations
+
+import json
+import math
+
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from churnlens.operators import learners
+
+SCHEMA = "model int, id string, label int, weight double, features array<double>"
+
+
+def probabilities(model, rows):
+    scored = model.transform(rows.withColumn("vec", array_to_vector("features")))
+    return {r.id: r.p for r in scored.select("id", vector_to_array("probability")[1].alias("p")).collect()}
+
+
+def two_groups(model, n=40, flip=False):
+    return [(model, f"{model}-{i:03d}", int((i >= n // 2) != flip), 1.0, [float(i), 1.0]) for i in range(n)]
+
+
+def test_one_round_of_boosting_by_hand(spark):
+    rows = spark.createDataFrame(two_groups(0), SCHEMA)
+    [model] = learners.fit_boosted_trees(rows, 1, rounds=1, step=0.5)
+    # Half of each class: the start is 0 and each pure leaf has gradient 20 / 2 and curvature 20 / 4, a step of 2.
+    got = probabilities(model, rows)
+    assert got["0-000"] == pytest.approx(1 / (1 + math.exp(0.5 * 2)))
+    assert got["0-039"] == pytest.approx(1 / (1 + math.exp(-0.5 * 2)))
+
+
+def test_models_in_shared_passes_equal_models_fitted_alone(spark):
+    both = spark.createDataFrame(two_groups(0) + two_groups(1, n=60, flip=True), SCHEMA)
+    alone = both.where("model = 1").withColumn("model", F.lit(0))
+    trees = learners.fit_boosted_trees(both, 3, rounds=3)
+    assert probabilities(trees[1], alone) == pytest.approx(
+        probabilities(learners.fit_boosted_trees(alone, 1, rounds=3)[0], alone))
+    assert set(probabilities(trees[2], alone).values()) == {0.5}  # nothing to learn from
+    nets = learners.fit_networks(both, 2, hidden=(4,), max_iter=10)
+    assert probabilities(nets[1], alone) == pytest.approx(
+        probabilities(learners.fit_networks(alone, 1, hidden=(4,), max_iter=10)[0], alone), abs=1e-6)
+
+
+def test_trees_keep_the_leaf_limit(spark):
+    rows = spark.createDataFrame([(0, f"{i:04d}", (i * 7919 % 101) % 2, 1.0, [float(i), float(i * 31 % 97)])
+                                  for i in range(600)], SCHEMA)
+    [model] = learners.fit_boosted_trees(rows, 1, rounds=2, max_leaves=5, min_rows=1)
+    for values in json.loads(model.getOrDefault("state"))["value"]:
+        assert 1 < sum(v != 0 for v in values) <= 5
+
+
+def test_network_learns_what_no_line_separates_and_survives_saving(spark, tmp_path):
+    corners = [(0.0, 0.0, 0), (1.0, 1.0, 0), (0.0, 1.0, 1), (1.0, 0.0, 1)]
+    rows = spark.createDataFrame([(0, str(i), y, 1.0, [a, b]) for i, (a, b, y) in enumerate(corners * 3)], SCHEMA)
+    [model] = learners.fit_networks(rows, 1, hidden=(16, 8), max_iter=200)
+    got = probabilities(model, rows)
+    assert all((got[str(i)] > 0.5) == bool(y) for i, (_, _, y) in enumerate(corners))
+    PipelineModel(stages=[model]).save(str(tmp_path / "unit"))
+    assert probabilities(PipelineModel.load(str(tmp_path / "unit")), rows) == pytest.approx(got)
