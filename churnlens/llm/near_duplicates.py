@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import arrow_groups, components, cut, table
@@ -222,10 +222,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class of similar ones, that with the smallest id; rows with a null id stay."""
+    """``docs`` with one document of each class of similar ones, that with the smallest id; rows with a null id stay.
+
+    Of rows that repeat an id and text, one stays.
+    """
     others = (similar_documents(docs, id_col, text_col, **options).where("doc != class_id")
               .select(F.col("doc").alias("_doc")))
-    return docs.join(others, F.col(id_col).cast("long") == F.col("_doc"), "left_anti")
+    kept = docs.join(others, F.col(id_col).cast("long") == F.col("_doc"), "left_anti")
+    same = Window.partitionBy(F.col(id_col).cast("long"), F.xxhash64(text_col), F.hash(text_col)).orderBy(id_col)
+    return (kept.withColumn("_nth", F.row_number().over(same))
+            .where(F.col(id_col).isNull() | (F.col("_nth") == 1)).drop("_nth"))
 
 
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Null and blank texts come back as they are. Rows with a null id lose only
     what they repeat themselves, and nothing is removed on their account.
-    Rows that repeat an id and text are one document. Ids are whole numbers.
+    Rows that repeat an id and text are one document, and all come back with what
+    is left of it. Ids are whole numbers.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     rest = [F.col(c).alias(f"_{i}") for i, c in enumerate(names) if c not in (id_col, text_col)]
@@ -163,7 +164,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         looked = singles if state is None else singles.join(state, "doc")
         windows = looked.mapInArrow(_candidates(size, min_words, before), "hash long, doc long, pos int, again boolean")
         same = Window.partitionBy("hash").orderBy("doc")
-        earlier, later = F.lag("doc").over(same).isNotNull(), F.lead("doc").over(same).isNotNull()
+        # a row that occurs twice is no earlier document than itself
+        earlier = F.first("doc").over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)) < F.col("doc")
+        later = F.lead("doc").over(same).isNotNull()
         if size < min_words:
             found = windows.select("doc", "hash", (earlier | later | F.col("again")).alias("repeats"))
             state = found.where("repeats").groupBy("doc").agg(F.collect_list("hash").alias("hashes"))

@@ -130,6 +130,17 @@ def test_repeated_passages(spark, docs, texts, first_words):
     assert repeats.drop_repeated_passages(empty(spark)).count() == 0
 
 
+def test_a_row_that_occurs_twice_keeps_its_text(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(1, text), (1, text), (2, other), (2, other), (3, f"{other} end"), (None, text), (None, text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.drop_repeated_passages(df.where("doc_id is not null")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in got) == [
+        (1, text, 0), (1, text, 0), (2, other, 0), (2, other, 0), (3, "end", 40)]
+    one_each = near_duplicates.keep_one_of_each(df).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in one_each) == [(0, text), (0, text), (1, text), (2, other)]
+
+
 def test_fingerprints(spark, docs, texts):
     got = by_id(fingerprints.edited_fingerprints(docs))
     for i, t in enumerate(texts):
