@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import ascii_lower, bind, table
 
-#: Sentences of licence notices, normalised as in ``sentences``.
+#: Sentences of licence notices, normalised as in ``sentences``. Places are part of the results: add new ones at the end.
 SENTENCES = [
     "released under the mit license",
     "licensed under the mit license",
@@ -18,13 +18,22 @@ SENTENCES = [
     "you may not use this file except in compliance with the license",
     "you may obtain a copy of the license at",
     "this work is licensed under the gnu general public license version 3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "licensed under cc by nc 4 0",
     "this work is licensed under a creative commons attribution 4 0 international license",
     "licensed under cc by 4 0",
+    "is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "this work is licensed under the creative commons attribution 4 0 international license",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "this work is licensed under the creative commons attribution noncommercial 4 0 international license",
 ]
 
 #: Licence, and the sentences (places in SENTENCES, from 1) that must follow each other; longer rules first.
@@ -32,23 +41,41 @@ RULES = [
     ("MIT", [3, 4]), ("MIT", [1]), ("MIT", [2]), ("Apache-2.0", [6, 7, 8]), ("Apache-2.0", [5]),
     ("GPL-3.0", [9]), ("GPL-3.0", [10]), ("GPL-2.0", [11]), ("BSD-3-Clause", [12, 13]), ("BSD-2-Clause", [12]),
     ("CC-BY-NC-4.0", [14]), ("CC-BY-4.0", [15]), ("CC-BY-4.0", [16]),
+    ("LGPL-3.0", [17]), ("LGPL-2.1", [18]), ("AGPL-3.0", [19]), ("MPL-2.0", [20]), ("ISC", [21]), ("ISC", [22]),
+    ("CC-BY-4.0", [23]), ("CC-BY-NC-4.0", [24]), ("CC-BY-NC-4.0", [25]),
 ]
 
+#: Short statements, which count only as a whole sentence. The others are known by their words wherever they stand.
+STATEMENTS = {1, 2, 5, 9, 14, 15, 16, 23, 24, 25}
+
 #: Each sentence above has one of these.
 _HINT = "(?i)licen[sc]e|permission|redistribution|copyright"
 
+#: Marks that begin or end a comment, at the start of a line.
+_COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--)[ \t]*"
+
 
 def sentences(text: Column) -> Column:
     """Sentences in lower case with runs of other signs than letters and digits as one space.
 
     They end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, at
     empty lines, and at a line end before a capital or at the end of the text;
-    other line ends are wrapped lines.
+    other line ends are wrapped lines. Comment marks at line starts don't count.
     """
-    parts = F.split(text, r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\p{Lu})")
+    parts = F.split(F.regexp_replace(text, _COMMENT, ""), r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\p{Lu})")
     return F.transform(parts, lambda s: F.btrim(F.regexp_replace(ascii_lower(s), r"[^\p{L}\p{N}]+", " ")))
 
 
+def _known_sentences() -> str:
+    """A pattern for the known sentences in a text whose sentences stand between bars.
+
+    Notices are wrapped and punctuated in many ways, so a bar may stand between any two of their words.
+    """
+    whole = [s for i, s in enumerate(SENTENCES, 1) if i in STATEMENTS]
+    spread = [s.replace(" ", "[ |]+") for i, s in enumerate(SENTENCES, 1) if i not in STATEMENTS]
+    return rf"(?<=\|)(?:{'|'.join(whole)})(?=\|)|(?<=[ |])(?:{'|'.join(spread)})(?=[ |])"
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` plus ``sentence_ids`` (the known licence sentences, in order) and ``licenses`` (names, sorted).
 
@@ -60,8 +87,9 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are replaced.
     """
     known = F.array(*[F.lit(s) for s in SENTENCES])
-    found = F.filter(F.transform(sentences(F.col(text_col)), lambda s: F.array_position(known, s).cast("int")),
-                     lambda i: i > 0)
+    barred = F.concat(F.lit("|"), F.array_join(sentences(F.col(text_col)), "|"), F.lit("|"))
+    found = F.transform(F.regexp_extract_all(barred, F.lit(_known_sentences()), F.lit(0)),
+                        lambda s: F.array_position(known, F.regexp_replace(s, r"[ |]+", " ")).cast("int"))
     ids = F.when(F.col(text_col).rlike(_HINT), found).otherwise(F.array().cast("array<int>"))
     out = docs.drop("sentence_ids", "licenses", "_left").withColumn(
         "sentence_ids", F.coalesce(ids, F.array().cast("array<int>")))

@@ -166,6 +166,68 @@ def test_licenses(spark):
     assert [got[i].licenses for i in range(1, 7)] == [["MIT"], ["Apache-2.0"], [], [], [], ["BSD-3-Clause"]]
 
 
+GNU = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version."""
+ISC = """Permission to use, copy, modify, and{} distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+NOTICES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", GNU.format(":", "", ",", "3")), ("GPL-2.0", GNU.format(";", "", ";", "2")),
+    ("LGPL-3.0", GNU.format(":", "Lesser ", ",", "3")), ("LGPL-2.1", GNU.format(";", "Lesser ", ";", "2.1")),
+    ("AGPL-3.0", GNU.format(":", "Affero ", ",", "3")),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("ISC", ISC.format("/or")), ("ISC", ISC.format("")),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    *[(name, f"This work is licensed under {a} Creative Commons {kind} 4.0 International License.") for a in ("a", "the")
+      for name, kind in (("CC-BY-4.0", "Attribution"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"))],
+]
+
+
+def test_each_licence_is_known_by_its_notice(spark):
+    wraps = ["{}", "/*\n * Copyright 2020 Some One\n *\n * {}\n */\nint x;", "# Copyright 2020 Some One\n#\n# {}\n\nx = 1"]
+    rows, expected = [], {}
+    for name, notice in NOTICES:
+        for wrap in wraps:
+            mark = wrap.split("{}")[0].split("\n")[-1]
+            expected[len(rows)] = [name]
+            rows.append((len(rows), wrap.format(notice.replace("\n", "\n" + mark))))
+    got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert {i: r.licenses for i, r in got.items()} == expected
+    assert {i for r in got.values() for i in r.sentence_ids} == set(range(1, len(licenses.SENTENCES) + 1))
+
+
 def test_url_rules_and_aliases(spark):
     link = '<head><link rel="canonical" href="{}"></head>'
     pages = [(1, "http://A.example.com/de/x", None), (2, "http://b.example.org/en/1", link.format("http://a.example.com/de/x")),
