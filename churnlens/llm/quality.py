@@ -12,6 +12,10 @@ from churnlens.llm.common import BLANKS, bind, cut, table
 
 WINDOW = 8
 
+#: What is no letter, or one of a script that puts no spaces between words (with the long vowel marks of Kana).
+_NO_SPACED_LETTER = (r"[\P{L}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\uFF70"
+                     r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
+
 
 def words(text: Column) -> Column:
     return F.filter(F.split(text, "[ \\x09-\\x0D]+"), lambda w: w != "")
@@ -63,16 +67,21 @@ def measures(text: Column, tokens: Column) -> dict[str, Column]:
 
 
 def standard_rules(text: Column, tokens: Column, m: dict[str, Column]) -> dict[str, Column]:
-    """Reasons to reject a document. The limits leave prose of any language alone."""
+    """Reasons to reject a document. The limits leave prose of any language alone if white space parts it 20 times or more.
+
+    Scripts written without spaces have whole sentences between white space, so
+    long words are no fault where most letters belong to them.
+    """
     letters = F.char_length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     capitals = F.char_length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
+    spaced = F.char_length(F.regexp_replace(text, _NO_SPACED_LETTER, ""))
     stutter = bind(tokens, lambda ws: F.size(F.filter(
         F.zip_with(ws, F.slice(ws, 2, F.size(ws)), lambda a, b: a == b), lambda same: same)))
     return {
         "few words": m["n_words"] < 20,
         "repeated passages": 100 * m["n_repeat_words"] > 30 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > m["n_words"],
-        "word length": (m["word_chars"] > 30 * m["n_words"]) | (m["word_chars"] < 2 * m["n_words"]),
+        "word length": ((m["word_chars"] > 30 * m["n_words"]) & (2 * spaced >= letters)) | (m["word_chars"] < 2 * m["n_words"]),
         "repeated lines": 2 * m["n_dup_lines"] > F.size(F.split(text, "\n")),
         "capitals": (letters > 0) & (2 * capitals > letters),
         "no letters": 4 * letters < m["word_chars"],

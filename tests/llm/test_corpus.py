@@ -84,6 +84,16 @@ def test_quality_measures_and_verdict(spark, docs, texts):
     assert quality.judge_quality(empty(spark)).count() == 0
 
 
+def test_prose_without_spaces_is_kept(spark):
+    draw = random.Random(5)
+    line = lambda low, high: "".join(chr(draw.randint(low, high)) for _ in range(50))
+    scripts = {"Han": (0x4E00, 0x9FA5), "Kana": (0x3041, 0x3096), "Thai": (0x0E01, 0x0E30), "Latin": (0x61, 0x7A)}
+    rows = [(name, "\n".join(line(*ends) for _ in range(40))) for name, ends in scripts.items()]
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id string, text string")))
+    assert {name: r.rejected_by for name, r in got.items()} == {
+        "Han": None, "Kana": None, "Thai": None, "Latin": "word length"}
+
+
 def test_near_duplicates(spark, docs, texts):
     sets = []
     for t in texts:
