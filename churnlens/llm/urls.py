@@ -30,6 +30,24 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), query))
 
 
+def unescaped(value: Column) -> Column:
+    """An attribute's value with ``&amp;``, ``&lt;``, ``&gt;``, ``&quot;``, ``&apos;`` and numeric references as signs."""
+    named = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+
+    def sign(part: Column) -> Column:
+        digits = F.regexp_extract(part, r"^&#[xX]?0*([0-9a-fA-F]{1,7});$", 1)
+        code = F.conv(digits, 16, 10).cast("long")
+        code = F.when(part.rlike("^&#[xX]"), code).otherwise(F.conv(digits, 10, 10).cast("long"))
+        out = F.when(~part.startswith("&") | ~part.endswith(";"), part)
+        for name, meant in named.items():
+            out = out.when(ascii_lower(part) == name, F.lit(meant))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return out.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(part)
+
+    parts = F.regexp_extract_all(value, F.lit(r"&(?:[a-zA-Z]+|#[0-9]+|#[xX][0-9a-fA-F]+);|&|[^&]+"), F.lit(0))
+    return F.when(value.contains("&"), F.array_join(F.transform(parts, sign), "")).otherwise(value)
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(source, target) for each page that names a canonical url or refreshes to another one."""
     url, to = F.col("source"), F.col("href")
@@ -42,7 +60,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     hrefs = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
     return (pages.where(html.isNotNull() & F.col(url_col).contains("://"))
             .select(F.col(url_col).alias("source"), F.explode(hrefs).alias("href"))
-            .where(F.col("href") != "").select("source", target.alias("target")))
+            .where(F.col("href") != "").withColumn("href", unescaped(F.col("href"))).select("source", target.alias("target")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
