@@ -260,8 +260,8 @@ def test_url_rules_and_aliases(spark):
 def test_links_with_escaped_signs(spark):
     link = '<link rel="canonical" href="http://a.com/x?page=2{}ref=x">'
     forms = ["&", "&amp;", "&#38;", "&#038;", "&#x26;", "&#X26;"]
-    pages = [(0, "http://a.com/x?page=2&ref=x", "")] + [(i, f"http://b{i}.org/", link.format(a)) for i, a in enumerate(forms, 1)]
-    rules = spark.createDataFrame([("a.com", "/x", "block")], "host string, path string, action string")
+    pages = [(0, "http://a.com/x?page=2&ref=x", '<link rel="canonical" href="http://c.com/">')] + [(i, f"http://b{i}.org/", link.format(a)) for i, a in enumerate(forms, 1)]
+    rules = spark.createDataFrame([("c.com", "/", "block")], "host string, path string, action string")
     got = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), rules)
     assert {r.verdict for r in got.collect()} == {"block"}
     texts = {"a&amp;#38;b": "a&#38;b", "&#x1F600;&#233;": "😀é", "&#0;&#xD800;&#99999999999999999999;&no;&": "&#0;&#xD800;&#99999999999999999999;&no;&"}
