@@ -11,19 +11,20 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.parsing import parse_decimal, yes_no_label
-from churnlens.operators import clean, learners, sampling
+from churnlens.operators import clean, sampling
+from churnlens.operators.candidates import SERVICE_SETTINGS, Candidate, ModelProfile, fit_candidate, standard_candidates
 from churnlens.operators.features import (
     CORRELATION_THRESHOLD,
     LABEL,
@@ -253,41 +254,6 @@ def approx_neighbour_smote(spark: SparkSession, data_dir: str, k: int = 5, bucke
 
 # -- models ---------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class ModelProfile:
-    """Hyper-parameters of the four candidates (defaults: the service's settings)."""
-
-    lr_max_iter: int = 1000
-    rf_trees: int = 300
-    rf_max_depth: int = 30
-    gbt_rounds: int = 500
-    gbt_step: float = 0.05
-    gbt_max_leaves: int = 31
-    gbt_bins: int = 255
-    mlp_hidden: tuple[int, int] = (64, 32)
-    mlp_max_iter: int = 1000
-    folds: int = 5
-    seed: int = 42
-
-
-SERVICE_SETTINGS = ModelProfile()
-CANDIDATES = ["logistic", "random_forest", "boosted_trees", "mlp"]
-
-
-def estimator(name: str, total_weight: float, profile: ModelProfile = SERVICE_SETTINGS):
-    """An MLlib estimator reading 'vec', 'label' and 'weight'."""
-    common = dict(featuresCol="vec", labelCol="label", weightCol="weight")
-    if name == "logistic":
-        # L2 with C = 1 on a summed loss equals Spark's mean loss with regParam = 1 / sum(weights).
-        return LogisticRegression(maxIter=profile.lr_max_iter, regParam=1.0 / max(total_weight, 1.0),
-                                  elasticNetParam=0.0, standardization=False, **common)
-    if name == "random_forest":
-        # Deep trees: remember each row's node instead of walking down from the root at every level.
-        return RandomForestClassifier(numTrees=profile.rf_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True,
-                                      maxDepth=profile.rf_max_depth, seed=profile.seed, minInstancesPerNode=1, **common)
-    raise ValueError(name)
-
-
 def with_weights(instances: DataFrame) -> DataFrame:
     """Class weights that balance each model's own rows (one row per model and class, broadcast)."""
     model = Window.partitionBy("model")
@@ -300,56 +266,37 @@ ROWS_PER_PARTITION = 200_000
 FIT_PARALLELISM = 8  # concurrent fits; each is a chain of small jobs on a right-sized input
 
 
-def fit_models(instances: DataFrame, models: int, names: list[str], profile: ModelProfile = SERVICE_SETTINGS,
-               parallelism: int = FIT_PARALLELISM) -> dict:
+def fit_models(instances: DataFrame, candidates: dict[str, Candidate], parallelism: int = FIT_PARALLELISM) -> dict:
     """Fit every candidate on the rows of every model number; the result's keys are (name, number).
 
-    ``instances`` holds training rows (id, label, features) with the ``model``
-    that learns from them. Boosted trees and networks fit all models in the same
-    passes; the others run one fit per model. All share a pool of threads, as
-    iterative learners issue many small jobs. Partitions hold ~200k rows: on
-    small sets the overhead of tasks, not the arithmetic, is the cost.
+    ``instances`` holds training rows (id, label, features) with the ``model`` that learns from them. Fits run side by
+    side, as iterative learners issue many small jobs. Partitions hold ~200k rows: on small sets the overhead of tasks,
+    not the arithmetic, is the cost.
     """
     instances = checkpointed(with_weights(instances))
-    sizes = {r.model: (r.n, r.w) for r in instances.groupBy("model").agg(
-        F.count("*").alias("n"), F.sum("weight").alias("w")).collect()}
-    partitions = max(1, math.ceil(sum(n for n, _ in sizes.values()) / ROWS_PER_PARTITION))
-
-    def boosted_trees():
-        return learners.fit_boosted_trees(instances, models, profile.gbt_rounds, profile.gbt_step,
-                                          profile.gbt_max_leaves, profile.gbt_bins, partitions=partitions)
-
-    def mlp():
-        return learners.fit_networks(instances, models, profile.mlp_hidden, profile.mlp_max_iter, seed=profile.seed,
-                                     partitions=partitions)
-
-    def single(name, model):
-        n, weight = sizes.get(model, (0, 0.0))
-        rows = instances.where(F.col("model") == model).repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)), "id") \
-            .sortWithinPartitions("id").withColumn("vec", array_to_vector("features")).cache()
-        fitted = estimator(name, float(weight), profile).fit(rows)
-        rows.unpersist()
-        return fitted
-
-    together = {"boosted_trees": boosted_trees, "mlp": mlp}
+    sizes = {r.model: (r.n, r.width) for r in instances.groupBy("model").agg(
+        F.count("*").alias("n"), F.max(F.size("features")).alias("width")).collect()}
+    rows = {m: instances.where(F.col("model") == m).repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)), "id")
+            .sortWithinPartitions("id").withColumn("vec", array_to_vector("features")).cache() for m, (n, _) in sizes.items()}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        shared = {name: pool.submit(together[name]) for name in names if name in together}
-        alone = {(name, m): pool.submit(single, name, m) for name in names if name not in together
-                 for m in range(models)}
-        out = {key: task.result() for key, task in alone.items()}
-        for name, task in shared.items():
-            out |= {(name, m): fitted for m, fitted in enumerate(task.result())}
-    return out
+        fits = {(name, m): pool.submit(fit_candidate, candidate, rows[m], *sizes[m])
+                for name, candidate in candidates.items() for m in sizes}
+        fitted = {key: fit.result() for key, fit in fits.items()}
+    for part in rows.values():
+        part.unpersist()
+    return fitted
 
 
 def fit(name: str, rows: DataFrame, profile: ModelProfile = SERVICE_SETTINGS):
-    """Fit one candidate on all ``rows`` (id, label, features)."""
-    return fit_models(rows.withColumn("model", F.lit(0)), 1, [name], profile)[name, 0]
+    """Fit one standard candidate on all ``rows`` (id, label, features)."""
+    return fit_models(rows.withColumn("model", F.lit(0)), {name: standard_candidates(profile)[name]})[name, 0]
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's prediction and ``p1``, the probability of class 1 (null if the model gives none)."""
     out = model.transform(rows.withColumn("vec", array_to_vector("features")))
-    return out.select("*", vector_to_array("probability")[1].alias("p1"))
+    p1 = vector_to_array("probability")[1] if "probability" in out.columns else F.lit(None).cast("double")
+    return out.withColumn("p1", p1)
 
 
 def train_and_predict(spark: SparkSession, data_dir: str, name: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
@@ -392,7 +339,7 @@ def accuracy_of(scored: DataFrame) -> float:
     return float(r or 0.0)
 
 
-def held_out_accuracy(fitted: dict, held: DataFrame, names: list[str], folds: int) -> list[tuple[str, int, float]]:
+def held_out_accuracy(fitted: dict, held: DataFrame, names: Iterable[str], folds: int) -> list[tuple[str, int, float]]:
     """(candidate, fold, accuracy) of each fold's models on the rows of ``held`` with that fold."""
     tasks = [(name, f) for name in names for f in range(folds)]
     with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
@@ -400,19 +347,18 @@ def held_out_accuracy(fitted: dict, held: DataFrame, names: list[str], folds: in
     return [(name, f, a) for (name, f), a in zip(tasks, found)]
 
 
-def cross_validate_rows(resampled: DataFrame, names: list[str], profile: ModelProfile = SERVICE_SETTINGS,
+def cross_validate_rows(resampled: DataFrame, candidates: dict[str, Candidate], folds: int,
                         final: bool = False) -> tuple[list[tuple[str, int, float]], dict]:
     """(candidate, fold, accuracy) for every candidate and fold and, if ``final``, each candidate fitted on all rows.
 
     Model number f learns from all folds but f; the number after the last fold learns from all rows.
     """
-    folded = checkpointed(fold_rows(resampled, profile.folds))
-    models = profile.folds + int(final)
-    instances = folded.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(models - 1)))) \
+    folded = checkpointed(fold_rows(resampled, folds))
+    instances = folded.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1 + int(final))))) \
         .where(F.col("model") != F.col("fold"))
-    fitted = fit_models(instances, models, names, profile)
-    return (held_out_accuracy(fitted, folded, names, profile.folds),
-            {name: fitted[name, profile.folds] for name in names} if final else {})
+    fitted = fit_models(instances, candidates)
+    return (held_out_accuracy(fitted, folded, candidates, folds),
+            {name: fitted[name, folds] for name in candidates} if final else {})
 
 
 def cv_summary(results: list[tuple[str, int, float]]) -> dict[str, tuple[float, float]]:
@@ -427,7 +373,7 @@ def cv_summary(results: list[tuple[str, int, float]]) -> dict[str, tuple[float,
 def cross_validate(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Accuracy of each candidate on each of five stratified folds, plus mean and deviation."""
     ts = training_set(spark, data_dir)
-    results, _ = cross_validate_rows(ts.resampled(), CANDIDATES, profile)
+    results, _ = cross_validate_rows(ts.resampled(), standard_candidates(profile), profile.folds)
     summary = cv_summary(results)
     rows = [(m, f, a, None) for m, f, a in results] + [(m, -1, mean, std) for m, (mean, std) in summary.items()]
     return spark.createDataFrame(rows, "model string, fold int, accuracy double, accuracy_std double")
@@ -441,13 +387,13 @@ def test_metrics(scored: DataFrame) -> tuple[float, float, float, float]:
     return float(r.a), float(r.p), float(r.r), float(r.f)
 
 
-def compare_candidates(ts: TrainingSet, profile: ModelProfile = SERVICE_SETTINGS, models: list[str] = CANDIDATES):
+def compare_candidates(ts: TrainingSet, candidates: dict[str, Candidate], folds: int):
     """Leaderboard rows and fitted models: CV on the resampled set, test metrics on
     the test split. Fold fits and final fits run together."""
-    results, fitted = cross_validate_rows(ts.resampled(), models, profile, final=True)
+    results, fitted = cross_validate_rows(ts.resampled(), candidates, folds, final=True)
     cv = cv_summary(results)
     rows = []
-    for m in models:
+    for m in candidates:
         acc, prec, rec, f1 = test_metrics(predict(fitted[m], ts.test))
         rows.append([m, cv[m][0], cv[m][1], acc, prec, rec, f1])
     best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
@@ -565,7 +511,7 @@ def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile
     Staging (archiving that stage's holder), save it as one reloadable unit and
     write its classification report."""
     ts = training_set(spark, data_dir)
-    rows, best, fitted = compare_candidates(ts, profile)
+    rows, best, fitted = compare_candidates(ts, standard_candidates(profile), profile.folds)
     store = Store.for_dataset(spark, data_dir)
     registry = current_registry(spark, data_dir, store)
     has_production = registry.where(F.col("stage") == "Production").limit(1).count() > 0
@@ -650,7 +596,7 @@ def drift_retrain(spark: SparkSession, data_dir: str, threshold: float = 0.2,
     features = [c for c in ft.selected if c in combined.columns]
     table = FeatureTable(ft.encoding, ft.ranked, features, combined.select("customer_id", *features, LABEL))
     ts = prepare_training(table)
-    rows, best, fitted = compare_candidates(ts, profile)
+    rows, best, fitted = compare_candidates(ts, standard_candidates(profile), profile.folds)
     winner = rows[best][0]
     version = _register(spark, data_dir, store, "Staging", False, winner, scoring_unit(ts, fitted[winner]))
     return spark.createDataFrame(
@@ -674,8 +620,8 @@ def self_labelled_retrain(spark: SparkSession, data_dir: str, profile: ModelProf
     return drift_retrain(spark, data_dir, profile=profile, self_labelled=True)
 
 
-def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS,
-                                  models: list[str] = CANDIDATES) -> DataFrame:
+def leakage_free_cross_validation(spark: SparkSession, data_dir: str,
+                                  profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
     """Cross-validation with selection, scaling and SMOTE refitted inside every fold.
 
     Folds are assigned to labelled customers first; each fold's training part
@@ -708,8 +654,9 @@ def leakage_free_cross_validation(spark: SparkSession, data_dir: str, profile: M
             df.withColumn("features", F.concat("features", F.array_repeat(F.lit(0.0), max(selected) - n)))
             for df, n in zip(frames, selected)])
 
-    fitted = fit_models(together(parts), profile.folds, models, profile)
-    scored = held_out_accuracy(fitted, checkpointed(together(held_parts)), models, profile.folds)
+    candidates = standard_candidates(profile)
+    fitted = fit_models(together(parts), candidates)
+    scored = held_out_accuracy(fitted, checkpointed(together(held_parts)), candidates, profile.folds)
     out = [(m, f, a, selected[f]) for m, f, a in scored]
     summary = cv_summary([(m, f, a) for m, f, a, _ in out])
     result = [(m, f, a, None, n) for m, f, a, n in out] + [(m, -1, mean, std, None)

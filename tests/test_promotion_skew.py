@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnlens.plans import promotion, skew, training
@@ -105,6 +107,26 @@ def test_registered_model_serves_its_arm(spark, sf0001):
     assert scored.exceptAll(again).count() == 0
 
 
+def test_own_model_is_compared_on_the_same_subscribers(spark, sf0001):
+    quick = training.ModelProfile(lr_max_iter=20, rf_trees=3, rf_max_depth=3, gbt_rounds=2, mlp_hidden=(4,), mlp_max_iter=5)
+    bayes = NaiveBayes(featuresCol="vec", modelType="gaussian")
+    rows = {r.model: r for r in promotion.compare_own_model(spark, sf0001, {"bayes": bayes}, quick).collect()}
+    assert set(rows) == {"production", "logistic", "random_forest", "boosted_trees", "mlp", "bayes"}
+    assert [m for m, r in rows.items() if r.own] == ["bayes"]
+    assert sorted(r["rank"] for r in rows.values()) == list(range(1, 7))
+    assert len({(r.n_test, r.production_accuracy) for r in rows.values()}) == 1
+    # by hand: the own model on the same test set, the served one from its weights
+    ts = training.training_set(spark, sf0001)
+    features = ["tenure", "TotalCharges", "MonthlyCharges"]
+    people = training.subscriber_rows(read_table(spark, sf0001, "subscriber_records")).na.drop(subset=features)
+    test = ts.test.join(people.select("customer_id"), "customer_id").withColumn("vec", array_to_vector("features"))
+    model = bayes.fit(ts.resampled().withColumn("vec", array_to_vector("features")))
+    right = model.transform(test).agg(F.count("*"), F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()
+    assert rows["bayes"].accuracy == pytest.approx(right[1]) and rows["bayes"].n_test >= 0.9 * right[0]
+    with pytest.raises(ValueError, match="mlp"):
+        promotion.compare_own_model(spark, sf0001, {"mlp": bayes}, quick)
+
+
 def test_no_production_version_is_an_error(spark, tmp_path):
     write(spark, str(tmp_path), "model_registry", [dict(version=1, stage="Staging")])
     with pytest.raises(ValueError, match="Production"):
