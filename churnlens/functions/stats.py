@@ -11,7 +11,8 @@ import math
 
 import numpy as np
 
-EXACT_KS_MAX_N = 10_000
+EXACT_KS_SMALLER = 10_000  # values of the smaller sample up to which paths are counted
+EXACT_KS_LARGER = 1_000_000  # a larger sample counts as this many; the p-value moves by less than 0.001
 
 
 def normal_sf(z: float) -> float:
@@ -83,42 +84,31 @@ def chi_square_tail(stat: float, dof: int) -> float:
     return 0.0 if math.isinf(stat) else _gammq(dof / 2.0, stat / 2.0)
 
 
-def _ks_exact_pvalue(d: float, n1: int, n2: int) -> float | None:
+def _ks_exact_pvalue(d: float, n1: int, n2: int) -> float:
     """Exact two-sided two-sample KS p-value by counting lattice paths.
 
     A path from (0, 0) to (n1, n2) stays inside when |x/n1 - y/n2| < d at every
-    step; the p-value is the share of paths that leave. Columns are rescaled as
-    they grow and the scale is tracked in logs.
+    step; the p-value is the share of paths that leave. Only the band inside is
+    held; its columns are rescaled as they grow, and the scale is tracked in logs.
     """
-    m, n = (n1, n2) if n1 <= n2 else (n2, n1)
-    g = math.gcd(m, n)
-    lcm = (m // g) * n
-    h = int(round(d * lcm))
-    if h == 0:
+    m, n = min(n1, n2), max(n1, n2)
+    reach = d * m * n - 0.5 * math.gcd(m, n)  # inside: |n*x - m*y| <= reach; both sides are multiples of the divisor
+    if reach < 0:
         return 1.0
-    bound = h * g  # inside: |n*x - m*y| < bound
-    col = np.zeros(n + 1)
-    log_scale = 0.0
+    low, band, log_scale = 0, np.ones(1), 0.0
     for x in range(m + 1):
-        lo = max(0, (n * x - bound) // m + 1)
-        hi = min(n, -((-(n * x + bound)) // m) - 1)
-        new = np.zeros(n + 1)
-        if lo <= hi:
-            if x == 0:
-                new[lo:hi + 1] = 1.0 if lo == 0 else 0.0
-            else:
-                new[lo:hi + 1] = np.cumsum(col[lo:hi + 1])
-        peak = new.max()
-        if peak == 0.0:
+        first = max(0, math.ceil((n * x - reach) / m))
+        last = min(n, math.floor((n * x + reach) / m))
+        column = np.zeros(last - first + 1)
+        kept = band[first - low:][:len(column)]
+        column[:len(kept)] = kept
+        band, low = np.cumsum(column), first
+        if band[-1] == 0.0:
             return 1.0
-        new /= peak
-        log_scale += math.log(peak)
-        col = new
-    if col[n] == 0.0:
-        return 1.0
-    log_inside = math.log(col[n]) + log_scale - (math.lgamma(m + n + 1) - math.lgamma(m + 1) - math.lgamma(n + 1))
-    p = 1.0 - math.exp(min(0.0, log_inside))
-    return min(1.0, max(0.0, p))
+        log_scale += math.log(band[-1])
+        band /= band[-1]
+    log_inside = log_scale - (math.lgamma(m + n + 1) - math.lgamma(m + 1) - math.lgamma(n + 1))
+    return min(1.0, max(0.0, 1.0 - math.exp(min(0.0, log_inside))))
 
 
 def kolmogorov_sf(lam: float) -> float:
@@ -135,16 +125,17 @@ def kolmogorov_sf(lam: float) -> float:
 
 
 def ks_2samp_pvalue(d: float, n1: int, n2: int) -> float:
-    """Two-sided two-sample KS p-value: exact up to 10,000 values per side,
-    otherwise the asymptotic distribution with Stephens' small-sample correction."""
+    """Two-sided two-sample KS p-value.
+
+    Exact if the smaller sample has up to 10,000 values; beyond that the
+    asymptotic distribution with Stephens' small-sample correction, as also for
+    distances so large that both are below 1e-7.
+    """
     if n1 == 0 or n2 == 0:
         return 1.0
-    if max(n1, n2) <= EXACT_KS_MAX_N:
-        p = _ks_exact_pvalue(d, n1, n2)
-        if p is not None:
-            return p
-    en = n1 * n2 / (n1 + n2)
-    s = math.sqrt(en)
+    s = math.sqrt(n1 * n2 / (n1 + n2))
+    if min(n1, n2) <= EXACT_KS_SMALLER and s * d <= 3:
+        return _ks_exact_pvalue(d, min(n1, n2), min(max(n1, n2), EXACT_KS_LARGER))
     return kolmogorov_sf((s + 0.12 + 0.11 / s) * d)
 
 

@@ -87,6 +87,11 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, extra_aggs: list[Col
 
 # -- subscriber export ---------------------------------------------------------
 
+def total_charges() -> Column:
+    """TotalCharges as a number, or MonthlyCharges where it can't be read."""
+    return F.coalesce(parse_decimal(F.col("TotalCharges")), F.col("MonthlyCharges"))
+
+
 def coerce_total_charges(df: DataFrame) -> DataFrame:
     """Text TotalCharges -> number, filled from MonthlyCharges when unparsable."""
     parsed = parse_decimal(F.col("TotalCharges"))
@@ -95,7 +100,7 @@ def coerce_total_charges(df: DataFrame) -> DataFrame:
         "updated_at",
         F.col("TotalCharges").alias("raw"),
         parsed.alias("parsed"),
-        F.coalesce(parsed, F.col("MonthlyCharges")).alias("total_charges"),
+        total_charges().alias("total_charges"),
         parsed.isNull().alias("filled"),
     )
 
@@ -148,7 +153,7 @@ def clean_subscribers(raw: DataFrame) -> DataFrame:
         F.col("customerID").alias("customer_id"),
         F.col("tenure"),
         F.col("MonthlyCharges").alias("monthly_charges"),
-        F.coalesce(parse_decimal(F.col("TotalCharges")), F.col("MonthlyCharges")).alias("total_charges"),
+        total_charges().alias("total_charges"),
         yes_no_label(F.col("Churn")).cast("int").alias("churn"),
         F.col("updated_at"),
         F.col("n_versions"),

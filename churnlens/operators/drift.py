@@ -231,7 +231,7 @@ def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
 def ecdf(counts: DataFrame) -> DataFrame:
     """Adds Fa, Fa_minus, Fb, Fb_minus, next_value and side totals to value counts.
 
-    Running counts use value-range blocks (see
+    Shares of a side without values are null. Running counts use value-range blocks (see
     :func:`churnlens.functions.ranking.running_sum_by_value`), so a feature
     with many distinct values is spread over many tasks.
     """
@@ -239,8 +239,8 @@ def ecdf(counts: DataFrame) -> DataFrame:
     run = running_sum_by_value(counts, ["feature"], "value", ["na", "nb"])
     return (run.join(F.broadcast(totals), "feature")
             .withColumnRenamed("cum_na", "ca").withColumnRenamed("cum_nb", "cb")
-            .withColumn("Fa", F.col("ca") / F.col("ta")).withColumn("Fa_minus", (F.col("ca") - F.col("na")) / F.col("ta"))
-            .withColumn("Fb", F.col("cb") / F.col("tb")).withColumn("Fb_minus", (F.col("cb") - F.col("nb")) / F.col("tb")))
+            .withColumn("Fa", F.try_divide("ca", "ta")).withColumn("Fa_minus", F.try_divide(F.col("ca") - F.col("na"), "ta"))
+            .withColumn("Fb", F.try_divide("cb", "tb")).withColumn("Fb_minus", F.try_divide(F.col("cb") - F.col("nb"), "tb")))
 
 
 def ks(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -285,34 +285,49 @@ def grouped_ks(baseline: DataFrame, current: DataFrame, group_cols: list[str]) -
     )
 
 
+def _level_stats() -> dict[str, Column]:
+    """Aggregates over (na, nb, ta, tb) of each distinct value, for tests that compare the shares of values.
+
+    js is the base-2 Jensen-Shannon distance; homogeneity is Pearson's statistic of both samples against their common shares.
+    """
+    p, q = F.col("na") / F.col("ta"), F.col("nb") / F.col("tb")
+    both = (F.col("na") + F.col("nb")) / (F.col("ta") + F.col("tb"))
+
+    def kl(x: Column) -> Column:
+        return F.when(x > 0, x * F.log2(x / ((p + q) / 2))).otherwise(F.lit(0.0))
+
+    return {
+        "n_a": F.first("ta"), "n_b": F.first("tb"),
+        "distinct_a": F.count_if(F.col("na") > 0), "distinct_all": F.count(F.lit(1)),
+        "js": F.sqrt(F.greatest(F.sum(kl(p) + kl(q)) / 2, F.lit(0.0))),
+        "homogeneity": F.sum(F.pow(F.col("na") - both * F.col("ta"), F.lit(2)) / (both * F.col("ta"))
+                             + F.pow(F.col("nb") - both * F.col("tb"), F.lit(2)) / (both * F.col("tb"))),
+    }
+
+
+def level_drift_inputs(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Per feature with values on both sides, how far apart the shares of its values are (see ``_level_stats``); values of any type."""
+    counts = value_counts(baseline, current)
+    totals = counts.groupBy("feature").agg(F.sum("na").alias("ta"), F.sum("nb").alias("tb")).where("ta > 0 AND tb > 0")
+    return counts.join(F.broadcast(totals), "feature").groupBy("feature").agg(*[c.alias(n) for n, c in _level_stats().items()])
+
+
 def column_drift_inputs(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """Per feature, everything the drift tests need, in one row:
+    """Per feature with values on both sides, everything the drift tests need, in one row:
 
-    n_a, n_b, distinct_a, distinct_all, d_stat, wasserstein (W1), std_a and
-    js (base-2 Jensen-Shannon distance of value shares), chi_square (Pearson's
+    those of ``level_drift_inputs``, d_stat, wasserstein (W1), std_a, chi_square (Pearson's
     statistic of the current counts against the baseline's shares; infinite if a
     value is new), and low_a, low_b (counts of the smallest value).
     """
-    e = ecdf(value_counts(baseline, current))
+    e = ecdf(value_counts(baseline, current)).where("ta > 0 AND tb > 0")
     w1_term = F.abs(F.col("Fa") - F.col("Fb")) * (F.col("next_value") - F.col("value"))
     p = F.col("na") / F.col("ta")
-    q = F.col("nb") / F.col("tb")
-    m = (p + q) / 2
-
-    def kl(x: Column) -> Column:
-        return F.when(x > 0, x * F.log2(x / m)).otherwise(F.lit(0.0))
-
     stats = e.groupBy("feature").agg(
-        F.first("ta").alias("n_a"), F.first("tb").alias("n_b"),
-        F.count_if(F.col("na") > 0).alias("distinct_a"),
-        F.count(F.lit(1)).alias("distinct_all"),
+        *[c.alias(n) for n, c in _level_stats().items()],
         F.max(F.abs(F.col("Fa") - F.col("Fb"))).alias("d_stat"),
         F.sum(F.coalesce(w1_term, F.lit(0.0))).alias("wasserstein"),
-        F.sum(kl(p) + kl(q)).alias("_jsd2"),
         F.sum(F.when(F.col("na") > 0, F.pow(F.col("nb") - p * F.col("tb"), F.lit(2)) / (p * F.col("tb")))
               .otherwise(F.lit(math.inf))).alias("chi_square"),
         F.min_by("na", "value").alias("low_a"), F.min_by("nb", "value").alias("low_b"),
     )
-    moments = baseline.groupBy("feature").agg(F.stddev_pop("value").alias("std_a"))
-    return (stats.join(moments, "feature", "left")
-            .withColumn("js", F.sqrt(F.greatest(F.col("_jsd2") / 2, F.lit(0.0)))).drop("_jsd2"))
+    return stats.join(baseline.groupBy("feature").agg(F.stddev_pop("value").alias("std_a")), "feature", "left")

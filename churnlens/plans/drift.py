@@ -393,7 +393,7 @@ DISTANCE_THRESHOLD = 0.1
 
 
 def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_rows: int) -> list[tuple]:
-    """(column, test, statistic, drifted) per column.
+    """(column, test, statistic, drifted) per column; the last three are null if a side has no value.
 
     Spark reduces each column to a few numbers over all of its values (ECDF
     distances, the chi-square statistic); the test choice and p-values are then
@@ -405,6 +405,7 @@ def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_row
     for col in columns:
         r = inputs.get(col)
         if r is None:
+            out.append((col, None, None, None))
             continue
         categorical = r.distinct_a <= CATEGORICAL_MAX_DISTINCT
         if n_base_rows <= SMALL_SAMPLE_ROWS:
@@ -429,12 +430,17 @@ def column_drift(base: DataFrame, cur: DataFrame, columns: list[str], n_base_row
     return out
 
 
+def dataset_drift(drifted: list[bool | None]) -> bool:
+    """Whether at least half of the columns that could be tested have drifted."""
+    tested = [d for d in drifted if d is not None]
+    return bool(tested) and sum(tested) >= 0.5 * len(tested)
+
+
 def drifted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift test per column (chosen by type and sample size) and the dataset verdict."""
     with _persisted(baseline_wide(spark, data_dir), current_wide(spark, data_dir)) as (base, cur):
         rows = column_drift(base, cur, DRIFT_TEST_COLUMNS, base.count())
-    n_drift = sum(1 for r in rows if r[3])
-    dataset = bool(rows) and n_drift >= 0.5 * len(rows)
+    dataset = dataset_drift([r[3] for r in rows])
     return spark.createDataFrame([(*r, dataset) for r in rows],
                                  "column string, test string, statistic double, drifted boolean, "
                                  "dataset_drifted boolean")
@@ -470,10 +476,10 @@ def drift_summary(spark: SparkSession, data_dir: str, base: DataFrame | None = N
         return {"status": "skipped", "n_columns": 0, "n_drifted": 0, "drift_share": 0.0, "dataset_drift": False,
                 "columns": []}
     rows = column_drift(base, cur, DRIFT_TEST_COLUMNS, n_base)
-    n_drift = sum(1 for r in rows if r[3])
-    share = n_drift / len(rows) if rows else 0.0
-    return {"status": "completed", "n_columns": len(rows), "n_drifted": n_drift, "drift_share": share,
-            "dataset_drift": share >= 0.5, "columns": [list(r) for r in rows]}
+    tested = [r for r in rows if r[3] is not None]
+    n_drift = sum(r[3] for r in tested)
+    return {"status": "completed", "n_columns": len(tested), "n_drifted": n_drift,
+            "drift_share": n_drift / len(tested) if tested else 0.0, "dataset_drift": dataset_drift([r[3] for r in rows]), "columns": [list(r) for r in rows]}
 
 
 def alerts_from(summary: dict) -> list[tuple[str, str, str]]:
