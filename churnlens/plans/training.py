@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -478,32 +478,39 @@ LEADERBOARD_SCHEMA = ("model string, cv_accuracy_mean double, cv_accuracy_std do
                       "new_version bigint, assigned_stage string")
 
 
+def _current(published: DataFrame, own: DataFrame | None) -> DataFrame:
+    return published if own is None else own.unionByName(published.join(own.select("version"), "version", "left_anti"))
+
+
 def current_registry(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     """The published registry and what jobs have registered since; their row of a version is the newer one."""
-    published, own = read_table(spark, data_dir, "model_registry"), store.read_latest("model_registry")
-    if own is None:
-        return published
-    return own.unionByName(published.join(own.select("version"), "version", "left_anti"))
+    return _current(read_table(spark, data_dir, "model_registry"), store.read_latest("model_registry"))
+
+
+def change_registry(spark: SparkSession, data_dir: str, store: Store, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``change`` of the current registry; jobs that change it at the same time all take effect."""
+    published = read_table(spark, data_dir, "model_registry")
+    return store.update("model_registry", lambda own: change(_current(published, own)))
 
 
 def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, archive_previous: bool,
               winner: str, unit: PipelineModel) -> int:
-    """Save ``unit`` under the next version number and add it to the registry."""
-    registry = current_registry(spark, data_dir, store)
-    new_version = int(registry.agg(F.max("version")).first()[0] or 0) + 1
+    """Save ``unit`` and add it to the registry under the next version number."""
     run_id = uuid.uuid4().hex
     unit.save(store.model_path(run_id))
     now = F.current_timestamp()
-    updated = registry
-    if archive_previous:
-        updated = updated.withColumn("stage_updated_at", F.when(F.col("stage") == stage, now)
-                                     .otherwise(F.col("stage_updated_at"))) \
-            .withColumn("stage", F.when(F.col("stage") == stage, F.lit("Archived")).otherwise(F.col("stage")))
-    new_row = spark.createDataFrame([(new_version, f"attrition_{winner}", stage, run_id)],
-                                    "version long, model_name string, stage string, run_id string") \
-        .withColumn("created_at", now).withColumn("stage_updated_at", now)
-    store.replace("model_registry", updated.unionByName(new_row))
-    return new_version
+
+    def with_winner(registry: DataFrame) -> DataFrame:
+        version = int(registry.agg(F.max("version")).first()[0] or 0) + 1
+        if archive_previous:
+            registry = registry.withColumn("stage_updated_at", F.when(F.col("stage") == stage, now)
+                                           .otherwise(F.col("stage_updated_at"))) \
+                .withColumn("stage", F.when(F.col("stage") == stage, F.lit("Archived")).otherwise(F.col("stage")))
+        row = spark.createDataFrame([(version, f"attrition_{winner}", stage, run_id)],
+                                    "version long, model_name string, stage string, run_id string")
+        return registry.unionByName(row.withColumn("created_at", now).withColumn("stage_updated_at", now))
+
+    return change_registry(spark, data_dir, store, with_winner).where(F.col("run_id") == run_id).first().version
 
 
 def train_and_promote(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:

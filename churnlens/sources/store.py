@@ -7,9 +7,11 @@ otherwise inside ``spark.sql.warehouse.dir``. Each input folder gets its own
 namespace, so jobs over different datasets never mix their state.
 
 "Overwrite" is done by writing a new snapshot version next to the old ones and
-reading the newest complete one. Nothing is deleted, a failed write never
-leaves a half-replaced table behind, and readers never see a partial snapshot
-(Spark's file committer only publishes files when the write job commits).
+reading the newest one. A version exists once a small file with its number
+names the folder it was written to. The file system creates that file for one writer
+only, so of two jobs that write at once neither is lost: the later one takes the
+next number, and an update is then made anew from the other's table. Nothing is
+deleted, and readers never see half a table.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ import hashlib
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -75,6 +79,10 @@ class Store:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
+    def _list_files(self, path: str) -> list[str]:
+        hpath, fs = self._fs(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
     def exists(self, path: str) -> bool:
         hpath, fs = self._fs(path)
         return bool(fs.exists(hpath))
@@ -83,31 +91,54 @@ class Store:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def _versions(self, name: str) -> list[str]:
-        return [v for v in self._list_dirs(self.table_dir(name)) if v.startswith("v=")]
-
-    def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                       fmt: str = "parquet") -> str:
-        """Write ``df`` as the newest version of table ``name`` and return its path.
-
-        Versions are numbered from 1. The number is one above every folder's,
-        complete or not, so the order of names is the order of writes.
+    def _newest(self, name: str) -> tuple[int, str | None]:
+        """Number and folder of the newest version; (0, None) without one."""
+        for number in reversed(self._list_files(f"{self.table_dir(name)}/versions")):
+            folder = self.spark.read.text(f"{self.table_dir(name)}/versions/{number}").first()
+            if folder:  # else its writer was lost just then
+                return int(number), f"{self.table_dir(name)}/{folder[0]}"
+        return 0, None
+
+    def _claim(self, name: str, number: int, folder: str) -> bool:
+        """Make ``folder`` version ``number``, unless another writer has taken that number."""
+        path, fs = self._fs(f"{self.table_dir(name)}/versions/{number:012d}")
+        try:
+            out = fs.create(path, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        out.write(bytearray(folder.encode()))
+        out.close()
+        return True
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(f"{self.table_dir(name)}/{folder}")
+        return folder
+
+    def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the newest version of table ``name`` and return its path."""
+        folder = self._write(name, df, partition_by)
+        number = self._newest(name)[0] + 1
+        while not self._claim(name, number, folder):
+            number += 1
+        return f"{self.table_dir(name)}/{folder}"
+
+    def update(self, name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace table ``name`` by ``change`` of its newest version (None without one), and return what is stored.
+
+        If another job replaces the table meanwhile, ``change`` runs again on that job's result.
         """
-        number = max([0, *(int(v[2:].partition("-")[0]) for v in self._versions(name))]) + 1
-        path = f"{self.table_dir(name)}/v={number:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return path
+        while True:
+            number, path = self._newest(name)
+            folder = self._write(name, change(self.spark.read.parquet(path) if path else None))
+            if self._claim(name, number + 1, folder):
+                return self.spark.read.parquet(f"{self.table_dir(name)}/{folder}")
 
-    def latest_path(self, name: str) -> str | None:
-        complete = [v for v in self._versions(name) if self.exists(f"{self.table_dir(name)}/{v}/_SUCCESS")]
-        return f"{self.table_dir(name)}/{complete[-1]}" if complete else None
-
-    def read_latest(self, name: str, fmt: str = "parquet") -> DataFrame | None:
-        path = self.latest_path(name)
-        return self.spark.read.format(fmt).load(path) if path else None
+    def read_latest(self, name: str) -> DataFrame | None:
+        path = self._newest(name)[1]
+        return self.spark.read.parquet(path) if path else None
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite table ``name`` with ``df`` and return the stored table (lineage cut)."""
@@ -156,19 +187,29 @@ class Store:
     def batch_dir(self, name: str) -> str:
         return f"{self.root}/batches/{name}"
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch; a replay of the same batch id adds a second,
-        identical attempt that readers ignore."""
+    def write_batch(self, name: str, df: DataFrame, batch_id: int, by: str | None = None) -> None:
+        """Append one micro-batch, in a folder for each value of ``by``; a replay of the same
+        batch id adds a second, identical attempt that readers ignore."""
         path = f"{self.batch_dir(name)}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*([by] if by else [])).parquet(path)
+
+    def read_batches(self, name: str, schema: str | None = None, ids: range | None = None) -> DataFrame | None:
+        """All committed micro-batches (those in ``ids``), one attempt per batch id.
 
-    def read_batches(self, name: str) -> DataFrame | None:
-        """All committed micro-batches, one attempt per batch id."""
+        Tables written ``by`` a column need a ``schema``, as a batch without rows has no files; filters on that
+        column then read the matching folders only. Without a batch the result is None, or empty if there is a ``schema``.
+        """
         path = self.batch_dir(name)
-        if not self.exists(path):
-            return None
-        chosen = []
-        for batch in self._list_dirs(path):
-            attempts = [f"{path}/{batch}/{a}" for a in self._list_dirs(f"{path}/{batch}")]
-            chosen += [a for a in attempts if self.exists(f"{a}/_SUCCESS")][:1]
-        return self.spark.read.option("basePath", path).parquet(*chosen).drop("attempt") if chosen else None
+        done, fs = self._fs(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+        chosen: dict[int, str] = {}
+        for status in fs.globStatus(done) or []:
+            folder = status.getPath().getParent()
+            batch = int(folder.getParent().getName().partition("=")[2])
+            if ids is None or batch in ids:
+                chosen.setdefault(batch, folder.toString())
+        reader = self.spark.read.option("basePath", path)
+        if schema:
+            reader = reader.schema(f"{schema}, batch_id long")
+            if not chosen:
+                return self.spark.createDataFrame([], f"{schema}, batch_id long")
+        return reader.parquet(*chosen.values()).drop("attempt") if chosen else None

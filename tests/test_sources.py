@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +65,35 @@ def test_store_replaces_by_version(spark, tmp_path):
     store.write_batch("b", spark.range(1), 1)
     assert store.read_batches("b").count() == 3
     assert store.read_batches("b").agg(F.countDistinct("batch_id")).first()[0] == 2
+
+
+def test_jobs_that_register_at_once_all_stay(spark, tmp_path):
+    """Each change waits for the others to have read the same version, so all but one must be made again."""
+    store, met = Store(spark, str(tmp_path / "store")), threading.Barrier(3)
+    store.replace("t", spark.range(1))
+    first = {}
+
+    def add(number: int) -> None:
+        def change(table):
+            if first.setdefault(number, True):
+                first[number] = False
+                met.wait()
+            return table.unionByName(spark.range(number, number + 1))
+        store.update("t", change)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(add, (1, 2, 3)))
+    assert sorted(r.id for r in store.read_latest("t").collect()) == [0, 1, 2, 3]
+
+
+def test_batches_by_day(spark, tmp_path):
+    store, schema = Store(spark, str(tmp_path / "store")), "id long, day date"
+    assert store.read_batches("b", schema).count() == 0
+    rows = spark.range(4).selectExpr("id", "date_add(DATE'2026-01-01', CAST(id AS INT) % 2) AS day")
+    store.write_batch("b", rows, 0, by="day")
+    store.write_batch("b", rows.where("false"), 1, by="day")
+    store.write_batch("b", rows.where("id = 1"), 2, by="day")
+    assert store.read_batches("b", schema, range(1, 2)).count() == 0
+    one = store.read_batches("b", schema).where("day = DATE'2026-01-02'")
+    assert sorted(r.id for r in one.collect()) == [1, 1, 3]
+    assert one.select(F.input_file_name()).distinct().where("input_file_name() LIKE '%2026-01-01%'").count() == 0
