@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -42,6 +42,7 @@ from churnlens.operators.features import (
     target_correlations,
 )
 from churnlens.plans.evaluation import report_rows
+from churnlens.sources.registry import change_registry, current_registry
 from churnlens.sources.store import Store, checkpointed
 from churnlens.sources.tables import read_table
 
@@ -478,21 +479,6 @@ LEADERBOARD_SCHEMA = ("model string, cv_accuracy_mean double, cv_accuracy_std do
                       "new_version bigint, assigned_stage string")
 
 
-def _current(published: DataFrame, own: DataFrame | None) -> DataFrame:
-    return published if own is None else own.unionByName(published.join(own.select("version"), "version", "left_anti"))
-
-
-def current_registry(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
-    """The published registry and what jobs have registered since; their row of a version is the newer one."""
-    return _current(read_table(spark, data_dir, "model_registry"), store.read_latest("model_registry"))
-
-
-def change_registry(spark: SparkSession, data_dir: str, store: Store, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Store ``change`` of the current registry; jobs that change it at the same time all take effect."""
-    published = read_table(spark, data_dir, "model_registry")
-    return store.update("model_registry", lambda own: change(_current(published, own)))
-
-
 def _register(spark: SparkSession, data_dir: str, store: Store, stage: str, archive_previous: bool,
               winner: str, unit: PipelineModel) -> int:
     """Save ``unit`` and add it to the registry under the next version number."""
