@@ -90,3 +90,23 @@ def running_sum_by_value(df: DataFrame, partition_cols: list[str], value_col: st
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
     out = out.withColumn("next_value", F.coalesce(F.lead(value_col).over(w_in), F.col("_next_first")))
     return out.drop("_blk", "_next_first", *[f"_o_{c}" for c in sum_cols])
+
+
+def exact_quantiles(counts: DataFrame, group: str, value: str, n: str, quantiles: list[float]) -> DataFrame:
+    """(``group``, quantiles array): exact quantiles of a table of distinct values with counts ``n``.
+
+    A quantile lies at position q (m - 1) of the m sorted values, between two of them by linear interpolation. The values
+    around each position are picked by running sums per value range, so no task holds all values of a group.
+    """
+    sums = running_sum_by_value(counts, [group], value, [n])
+    totals = counts.groupBy(group).agg(F.sum(n).alias("_total"))
+    places = sums.join(F.broadcast(totals), group).select(
+        group, value, "next_value", F.col(f"cum_{n}").alias("_to"), (F.col(f"cum_{n}") - F.col(n)).alias("_from"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(q) * (F.col("_total") - 1)).alias("at"))
+                            for i, q in enumerate(quantiles)])).alias("_q"))
+    low = F.floor("_q.at")
+    part = F.col("_q.at") - low
+    above = F.when(low + 1 < F.col("_to"), F.col(value)).otherwise(F.col("next_value"))
+    between = F.when((part == 0) | (above == F.col(value)), F.col(value)).otherwise((1 - part) * F.col(value) + part * above)
+    return (places.where((low >= F.col("_from")) & (low < F.col("_to"))).select(group, F.struct("_q.i", between.alias("v")).alias("_v"))
+            .groupBy(group).agg(F.transform(F.array_sort(F.collect_list("_v")), lambda x: x["v"]).alias("quantiles")))

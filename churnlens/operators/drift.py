@@ -6,9 +6,8 @@ same few aggregates instead of one scan per column.
 
 Scale notes:
 
-- Decile edges come from Spark's exact ``percentile`` aggregate, which keeps
-  one counter per distinct value and aggregates partially; ``approx=True``
-  switches to ``percentile_approx`` (a bounded-size sketch).
+- Exact decile edges are picked by running sums per value range, so no task
+  holds all distinct values of a feature; ``approx=True`` switches to ``percentile_approx`` (a bounded-size sketch).
 - Edge tables have one row per feature and are broadcast; binning is a
   projection, counting is a partial/final hash aggregate.
 - Empirical CDFs are built on the table of distinct values (value counts of
@@ -23,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.ranking import running_sum_by_value
+from churnlens.functions.ranking import exact_quantiles, running_sum_by_value
 
 DECILES = [i / 10 for i in range(11)]
 SHARE_EPS = 1e-12
@@ -55,7 +54,7 @@ def decile_edges(baseline: DataFrame, approx: bool = False, accuracy: int = 10_0
                  baseline_counts: DataFrame | None = None) -> DataFrame:
     """(feature, edges, n_baseline, lo, hi): distinct baseline deciles per feature.
 
-    Exact edges use ``percentile`` weighted by value counts; ``approx=True``
+    Exact edges come from running sums over value counts; ``approx=True``
     uses ``percentile_approx`` (a bounded-size sketch) over the raw values.
     """
     qs = F.array(*[F.lit(q) for q in DECILES])
@@ -64,8 +63,8 @@ def decile_edges(baseline: DataFrame, approx: bool = False, accuracy: int = 10_0
                                               F.count(F.lit(1)).alias("n_baseline"))
     else:
         bvc = baseline_counts if baseline_counts is not None else counted(baseline)
-        agg = bvc.groupBy("feature").agg(F.array_distinct(F.percentile("value", qs, F.col("n"))).alias("edges"),
-                                         F.sum("n").alias("n_baseline"))
+        agg = (exact_quantiles(bvc, "feature", "value", "n", DECILES).select("feature", F.array_distinct("quantiles").alias("edges"))
+               .join(bvc.groupBy("feature").agg(F.sum("n").alias("n_baseline")), "feature"))
     return agg.select("feature", "edges", "n_baseline",
                       F.element_at("edges", 1).alias("lo"), F.element_at("edges", -1).alias("hi"))
 

@@ -158,8 +158,8 @@ def target_correlations(encoded: DataFrame, features: list[str], label: str = LA
 
 
 def rank_correlations(corrs: list[tuple[str, float | None, int]]) -> list[tuple[str, float | None, int, int]]:
-    """Rank 1 for the largest |r|; NULLs last; ties by feature name."""
-    ordered = sorted(corrs, key=lambda t: (t[1] is None, -(t[1] or 0.0), t[0]))
+    """Rank 1 for the largest |r|; NULLs last; ties, also those that rounding hides, by feature name."""
+    ordered = sorted(corrs, key=lambda t: (t[1] is None, -round(t[1] or 0.0, 12), t[0]))
     return [(f, r, n, i + 1) for i, (f, r, n) in enumerate(ordered)]
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.functions.ranking import exact_quantiles
+
 
 def is_missing(field: T.StructField) -> Column:
     """Missing cell: NULL, NaN, +/-infinity or the empty string (by column type)."""
@@ -49,9 +51,10 @@ def missing_values(df: DataFrame) -> DataFrame:
 def range_outliers(long: DataFrame) -> DataFrame:
     """Per feature of a long (feature, value) sample: n, min, quartiles, max and
     the counts beyond 1.5 interquartile ranges."""
-    qs = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     summary = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), qs.alias("_q"), F.max("value").alias("max"))
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max")).join(
+        exact_quantiles(counts, "feature", "value", "n", [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q"), "feature")
     fences = summary.select(
         "feature", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"), "max")

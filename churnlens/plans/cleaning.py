@@ -138,23 +138,25 @@ SNAPSHOT_COLUMNS = ["customerID", "tenure", "MonthlyCharges", "TotalCharges", "C
 
 
 def latest_subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the export into the current-state table: latest record per customer.
+    """Upsert the export into the current-state table: latest record per customer, with all its columns.
 
     The export is a full dump, so counts come from it; customers that an
     earlier export had and this one lacks are kept as they were. Rerunning on
     the same export gives the same table.
     """
     raw = read_table(spark, data_dir, "subscriber_records")
-    current = snapshot_from_raw(raw)
-    store = Store.for_dataset(spark, data_dir)
-    previous = store.read_latest("subscriber_snapshot")
-    if previous is not None:
-        kept = previous.join(current.select("customerID"), "customerID", "left_anti")
-        newer_prev = (previous.join(current.select("customerID", F.col("updated_at").alias("_u")), "customerID")
-                      .where(F.col("updated_at") > F.col("_u")).drop("_u"))
-        current = (current.join(newer_prev.select("customerID"), "customerID", "left_anti")
-                   .unionByName(newer_prev).unionByName(kept))
-    return store.replace("subscriber_snapshot", current)
+    export = snapshot_from_raw(raw)
+
+    def merged(previous: DataFrame | None) -> DataFrame:
+        if previous is None:
+            return export
+        kept = previous.join(export.select("customerID"), "customerID", "left_anti")
+        newer = (previous.join(export.select("customerID", F.col("updated_at").alias("_u")), "customerID")
+                 .where(F.col("updated_at") > F.col("_u")).drop("_u"))
+        return export.join(newer.select("customerID"), "customerID", "left_anti").unionByName(newer).unionByName(kept)
+
+    stored = Store.for_dataset(spark, data_dir).update("subscriber_snapshot", merged)
+    return stored.select(*SNAPSHOT_COLUMNS, "n_rows", "n_distinct", "first_seen")
 
 
 def snapshot_from_raw(raw: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def snapshot_from_raw(raw: DataFrame) -> DataFrame:
         [F.count(F.lit(1)).alias("n_rows"), F.min("updated_at").alias("first_seen")],
     )
     return (latest.join(distinct_rows, "customerID")
-            .select(*SNAPSHOT_COLUMNS, "n_rows", "n_distinct", "first_seen"))
+            .select(*raw.columns, "n_rows", "n_distinct", "first_seen"))
 
 
 LATEST_SUBSCRIBER_SNAPSHOT_SQL = "WITH " + LATEST_SUBSCRIBER_CTE + """,

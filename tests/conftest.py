@@ -122,3 +122,9 @@ def assert_matches_oracle(df, sql: str, data_dir: str) -> None:
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     mismatches = [(a, b) for a, b in zip(got, expected) if not same(a, b)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
+
+
+def write_rows(spark, folder, name: str, rows: list[dict]) -> None:
+    """Store made-up rows as table ``name``; columns that they leave out are null."""
+    fields = SCHEMAS[name].fieldNames()
+    spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
