@@ -34,6 +34,18 @@ SENTENCES = [
     "this work is licensed under the creative commons attribution 4 0 international license",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "this work is licensed under the creative commons attribution noncommercial 4 0 international license",
+    "is licensed under the mit license see the license file for details",
+    "is licensed under the mit license see the license license file for details",
+    "is licensed under the apache license version 2 0 see the license file for details",
+    "is licensed under the apache license 2 0 see the license file for details",
+    "is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "this work is licensed under the creative commons attribution sharealike 4 0 international license",
+    "licensed under cc by sa 4 0",
+    "this is free and unencumbered software released into the public domain",
+    "apache license version 2 0 january 2004",
+    "gnu general public license version 3 29 june 2007",
+    "gnu general public license version 2 june 1991",
 ]
 
 #: Licence, and the sentences (places in SENTENCES, from 1) that must follow each other; longer rules first.
@@ -43,13 +55,19 @@ RULES = [
     ("CC-BY-NC-4.0", [14]), ("CC-BY-4.0", [15]), ("CC-BY-4.0", [16]),
     ("LGPL-3.0", [17]), ("LGPL-2.1", [18]), ("AGPL-3.0", [19]), ("MPL-2.0", [20]), ("ISC", [21]), ("ISC", [22]),
     ("CC-BY-4.0", [23]), ("CC-BY-NC-4.0", [24]), ("CC-BY-NC-4.0", [25]),
+    ("MIT", [26]), ("MIT", [27]), ("Apache-2.0", [28]), ("Apache-2.0", [29]), ("GPL-2.0-only", [30]),
+    ("CC-BY-SA-4.0", [31]), ("CC-BY-SA-4.0", [32]), ("CC-BY-SA-4.0", [33]), ("Unlicense", [34]),
+    ("Apache-2.0", [35]), ("GPL-3.0", [36]), ("GPL-2.0", [37]),
 ]
 
 #: Short statements, which count only as a whole sentence. The others are known by their words wherever they stand.
-STATEMENTS = {1, 2, 5, 9, 14, 15, 16, 23, 24, 25}
+STATEMENTS = {1, 2, 5, 9, 14, 15, 16, 23, 24, 25, 31, 32, 33}
 
 #: Each sentence above has one of these.
-_HINT = "(?i)licen[sc]e|permission|redistribution|copyright"
+_HINT = "(?i)licen[sc]e|permission|redistribution|copyright|public domain"
+
+#: A licence named by its SPDX identifier, alone on the tag's line; an expression such as ``MIT OR Apache-2.0`` names several.
+_TAG = r"(?m)SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() -]*[A-Za-z0-9.+)])"
 
 #: Marks that begin or end a comment, at the start of a line.
 _COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--)[ \t]*"
@@ -82,7 +100,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A rule matches where its sentences follow each other among the known ones;
     other sentences in between don't matter. A sequence that a rule has
     matched isn't read again by a later rule, so a full text beats its parts.
-    All is one pass over the rows without a shuffle. Texts without any known
+    Licences named by an SPDX tag are added under the name that it gives. All is one pass over the rows without a shuffle. Texts without any known
     sentence, null and empty ones have two empty arrays. Columns of these names
     are replaced.
     """
@@ -103,8 +121,11 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.replace(s["left"], r["ids"], F.lit(",/,")).alias("left"),
             F.array_append(s["names"], r["name"]).alias("names"))).otherwise(s),
         lambda s: F.array_sort(F.array_distinct(s["names"])))
-    return out.withColumn("licenses", F.when(F.size("sentence_ids") > 0, matched)
-                          .otherwise(F.array().cast("array<string>")))
+    stated = F.when(F.size("sentence_ids") > 0, matched).otherwise(F.array().cast("array<string>"))
+    tags = F.flatten(F.transform(F.regexp_extract_all(F.col(text_col), F.lit(_TAG), F.lit(1)),
+                                 lambda tag: F.split(F.regexp_replace(tag, r"[()]| WITH [A-Za-z0-9.+-]+", ""), " (?:AND|OR) ")))
+    tagged = F.when(F.contains(text_col, F.lit("SPDX-License-Identifier:")), F.transform(tags, lambda t: F.btrim(t)))
+    return out.withColumn("licenses", F.array_sort(F.array_union(stated, F.coalesce(tagged, F.array().cast("array<string>")))))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,10 +221,36 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("ISC", ISC.format("/or")), ("ISC", ISC.format("")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     *[(name, f"This work is licensed under {a} Creative Commons {kind} 4.0 International License.") for a in ("a", "the")
-      for name, kind in (("CC-BY-4.0", "Attribution"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"))],
+      for name, kind in (("CC-BY-4.0", "Attribution"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+                         ("CC-BY-SA-4.0", "Attribution-ShareAlike"))],
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details"),
+    ("MIT", "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details."),
+    ("Apache-2.0", "It is licensed under the Apache License, Version 2.0 - see the LICENSE file for details."),
+    ("Apache-2.0", "It is licensed under the Apache License 2.0 - see the LICENSE file for details."),
+    ("GPL-2.0-only", """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/"""),
+    ("GPL-3.0", """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007"""),
+    ("GPL-2.0", """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991"""),
 ]
 
 
+def test_tags_and_mentions_of_licences(spark):
+    texts = {"// SPDX-License-Identifier: MIT\nint x;": ["MIT"], "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT)": ["GPL-2.0-only", "MIT"],
+             "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"], "SPDX-License-Identifier:": [],
+             "We chose between the MIT License and the GNU General Public License, version 3.": [],
+             "The Apache License, version 2.0, dates from January 2004.": [], "His songs are in the public domain.": []}
+    got = by_id(licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [got[i].licenses for i in range(len(texts))] == list(texts.values())
+
+
 def test_each_licence_is_known_by_its_notice(spark):
     wraps = ["{}", "/*\n * Copyright 2020 Some One\n *\n * {}\n */\nint x;", "# Copyright 2020 Some One\n#\n# {}\n\nx = 1"]
     rows, expected = [], {}
