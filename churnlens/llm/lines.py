@@ -19,29 +19,31 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     positions to drop come back to them.
 
     A null text counts as one empty line and comes back as an empty text. Each
-    row is one document, repeated rows too. Rows with a null id count, but keep
+    row is one document, repeated rows too; rows that share an id but not the text lose their own
+    lines only. Rows with a null id count, but keep
     all their lines. Columns named like the two counts are replaced.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    keys = F.transform(F.split(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), "\n"),
-                       lambda line: F.btrim(line, F.lit(BLANKS)))
+    quoted = lambda name: F.col(f"`{name}`")
+    doc, whole = quoted(id_col), F.coalesce(quoted(text_col), F.lit(""))
+    lines = F.split(whole, "\n")
+    keys = F.transform(F.split(ascii_lower(whole), "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     hashes = [F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")]
     long_enough = F.char_length("key") >= min_chars
     shared = (docs.select(F.explode(F.array_distinct(keys)).alias("key")).where(long_enough)
               .select(*hashes).groupBy("h1", "h2").count().where(F.col("count") >= min_docs).select("h1", "h2"))
-    dropped = (docs.where(F.col(id_col).isNotNull())
-               .select(F.col(id_col).alias("_doc"), F.posexplode(keys).alias("pos", "key")).where(long_enough)
-               .select("_doc", "pos", *hashes).join(shared, ["h1", "h2"])
-               .groupBy("_doc").agg(F.collect_set("pos").alias("_drop")))
-    kept = docs.drop("n_lines", "n_dropped").join(dropped, F.col(id_col) == F.col("_doc"), "left")
+    dropped = (docs.where(doc.isNotNull())
+               .select(doc.alias("_doc"), F.xxhash64(whole).alias("_text"), F.posexplode(keys).alias("pos", "key")).where(long_enough)
+               .select("_doc", "_text", "pos", *hashes).join(shared, ["h1", "h2"])
+               .groupBy("_doc", "_text").agg(F.collect_set("pos").alias("_drop")))
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = docs.select(*map(quoted, names)).join(dropped, (doc == F.col("_doc")) & (F.xxhash64(whole) == F.col("_text")), "left")
 
     def rest(all_lines):
         places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_drop"))
         return F.array_join(F.transform(places, lambda i: F.get(all_lines, i)), "\n")
 
-    text = F.when(F.col("_drop").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(bind(lines, rest))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return kept.select(*[text.alias(c) if c == text_col else kept[c] for c in names],
+    text = F.when(F.col("_drop").isNull(), whole).otherwise(bind(lines, rest))
+    return kept.select(*[text.alias(c) if c == text_col else quoted(c) for c in names],
                        F.size(lines).cast("long").alias("n_lines"),
                        F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"))
 

@@ -150,7 +150,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     is left of it. Ids are whole numbers.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    rest = [F.col(c).alias(f"_{i}") for i, c in enumerate(names) if c not in (id_col, text_col)]
+    rest = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(names) if c not in (id_col, text_col)]
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *rest)
     keyed = texts.where("doc is not null and text is not null").select(
         "doc", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))

@@ -242,6 +242,15 @@ published by the Free Software Foundation."""),
 ]
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(i, f"shared\nown {i}", "s") for i in range(12)] + [(3, "only here\nshared", "t")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, `meta.source` string")
+    got = sorted((r.doc_id, r.text, r["meta.source"], r.n_dropped) for r in lines.drop_shared_lines(df).collect())
+    assert got == sorted((i, text.replace("shared\n", "").replace("\nshared", ""), source, 1) for i, text, source in rows)
+    assert repeats.drop_repeated_passages(df).columns == [*df.columns, "n_words", "n_removed"]
+    assert repeats.drop_repeated_passages(df).count() == 13
+
+
 def test_tags_and_mentions_of_licences(spark):
     texts = {"// SPDX-License-Identifier: MIT\nint x;": ["MIT"], "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT)": ["GPL-2.0-only", "MIT"],
              "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"], "SPDX-License-Identifier:": [],
