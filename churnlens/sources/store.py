@@ -191,6 +191,8 @@ class Store:
         """Append one micro-batch, in a folder for each value of ``by``; a replay of the same
         batch id adds a second, identical attempt that readers ignore."""
         path = f"{self.batch_dir(name)}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        if by:  # a file or a few for each value, instead of one from every task
+            df = df.hint("rebalance", by)
         df.write.mode("errorifexists").partitionBy(*([by] if by else [])).parquet(path)
 
     def read_batches(self, name: str, schema: str | None = None, ids: range | None = None) -> DataFrame | None:
