@@ -28,8 +28,12 @@ PSI_THRESHOLD = 0.2
 
 def baseline_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean subscriber table with the drift features under their log names."""
-    cleaned = clean.clean_subscribers(read_table(spark, data_dir, "subscriber_records"))
-    return cleaned.select(
+    return baseline_of(read_table(spark, data_dir, "subscriber_records"))
+
+
+def baseline_of(records: DataFrame) -> DataFrame:
+    """The same of the export's ``records``."""
+    return clean.clean_subscribers(records).select(
         "customer_id",
         F.col("tenure").cast("double").alias("tenure"),
         F.col("monthly_charges").alias("MonthlyCharges"),

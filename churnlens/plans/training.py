@@ -531,6 +531,12 @@ def align_union(features: DataFrame, production: DataFrame, label: str = LABEL)
     return features.select(*common).unionByName(production.select(*common)).where(F.col(label).isNotNull())
 
 
+def flags_as_numbers(events: DataFrame) -> DataFrame:
+    """Logged events with their true/false features as 1 and 0, as the feature table has them."""
+    flags = ["InternetService_Fiber_optic", "Contract_Two_year", "PaymentMethod_Electronic_check"]
+    return events.withColumns({c: F.col(c).cast("int") for c in flags})
+
+
 def labelled_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct logged events with their effective feedback label as Churn (the
     served prediction is never used as a label)."""
@@ -540,9 +546,7 @@ def labelled_production(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in merged.columns if c not in ("label", "prediction", "probability", "correct", "n_feedback",
                                                     "label_received_at")]
     out = merged.select(*cols, F.col("label").alias(LABEL))
-    for b in ("InternetService_Fiber_optic", "Contract_Two_year", "PaymentMethod_Electronic_check"):
-        out = out.withColumn(b, F.col(b).cast("int"))
-    return out
+    return flags_as_numbers(out)
 
 
 def align_union_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,9 +607,7 @@ def self_labelled_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in: production rows labelled with the model's own served prediction."""
     log = clean.dedupe_prediction_log(read_table(spark, data_dir, "prediction_log"))
     out = log.withColumn(LABEL, F.col("prediction").cast("int")).drop("prediction", "probability")
-    for b in ("InternetService_Fiber_optic", "Contract_Two_year", "PaymentMethod_Electronic_check"):
-        out = out.withColumn(b, F.col(b).cast("int"))
-    return out
+    return flags_as_numbers(out)
 
 
 def self_labelled_retrain(spark: SparkSession, data_dir: str, profile: ModelProfile = SERVICE_SETTINGS) -> DataFrame:
