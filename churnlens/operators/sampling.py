@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.keys import HASH_RANGE, key_hash
 from churnlens.functions.ranking import rank_by_hash
+from churnlens.sources.store import checkpointed
 
 
 def split_quotas(class_counts: dict[int, int], test_size: float = 0.2) -> dict[int, int]:
@@ -117,9 +118,10 @@ def _pair_blocks(base: DataFrame, group_cols: list[str], blocks: Column) -> Data
     return queries.unionByName(cands)
 
 
-def _top_k(partial: DataFrame, k: int) -> DataFrame:
+def _nearest(partial: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of each row's partners, numbered ``j`` (ties by key)."""
     w = Window.partitionBy("id").orderBy("d2", "nid")
-    return partial.dropDuplicates(["id", "nid"]).withColumn("j", F.row_number().over(w)).where(F.col("j") <= k)
+    return partial.withColumn("j", F.row_number().over(w)).where(F.col("j") <= k)
 
 
 def approx_neighbours(rows: DataFrame, k: int, bucket_length: float = 2.0, num_tables: int = 4,
@@ -145,45 +147,112 @@ def approx_neighbours(rows: DataFrame, k: int, bucket_length: float = 2.0, num_t
         .withColumn("blk", (key_hash("knn_block", "id") % F.col("_nb")).cast("int"))
     pairs = _pair_blocks(based, ["tbl", "bucket"], F.col("_nb"))
     partial = pairs.groupBy("tbl", "bucket", "qb", "cb").applyInPandas(_block_topk(k), KNN_SCHEMA)
-    found = _top_k(partial, k)
+    found = _nearest(partial.dropDuplicates(["id", "nid"]), k)
     complete = found.groupBy("id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= k).select("id")
     missing = rows.select("id").join(complete, "id", "left_anti")
-    rescue = exact_neighbours_for(rows, missing, k, block_rows)
+    rescue = exact_neighbours(rows, k, block_rows, queries=missing)
     return found.join(missing, "id", "left_anti").unionByName(rescue)
 
 
-def exact_neighbours_for(rows: DataFrame, queries: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
-    """Exact k nearest neighbours (among ``rows``) of the ids in ``queries``."""
-    n = rows.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    cand = rows.select("id", "vec", (key_hash("knn_block", "id") % blocks).alias("blk"))
-    q = rows.join(queries, "id").select("id", "vec", (key_hash("knn_block", "id") % blocks).alias("blk"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    qs = q.select("id", "vec", F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit("q").alias("role"))
-    cs = cand.select("id", "vec", F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit("c").alias("role"))
-    partial = qs.unionByName(cs).groupBy("qb", "cb").applyInPandas(_block_topk(k), KNN_SCHEMA)
-    return _top_k(partial, k)
+def _pivot_distances(pivots: np.ndarray):
+    """Distances of a table's vectors to all pivots, in slices of bounded size. Like the kernel above, it only needs NumPy."""
+    def run(vectors: pd.Series):
+        for low in range(0, len(vectors), 2048):
+            v = np.vstack(vectors.iloc[low:low + 2048].to_numpy())
+            d2 = np.sum(v * v, axis=1)[:, None] + np.sum(pivots * pivots, axis=1)[None, :] - 2.0 * v @ pivots.T
+            yield np.sqrt(np.maximum(d2, 0.0))
 
+    return run
 
-def exact_neighbours(rows: DataFrame, k: int, block_rows: int = 2048, key: str = "id",
-                     vec: str = "vec") -> DataFrame:
-    """The ``k`` nearest other rows of every row (Euclidean; ties by key).
 
-    Rows are hashed into ``B`` blocks; every (query block, candidate block)
-    pair meets in one ``applyInPandas`` group, which keeps only its k best
-    candidates per query, and a final top-k per query merges the B partial
-    lists. No pair of rows is ever written out.
+def _nearest_pivot(pivots: np.ndarray):
+    distances = _pivot_distances(pivots)
+
+    def run(batches):
+        for pdf in batches:
+            found = [(d.argmin(axis=1), d.min(axis=1)) for d in distances(pdf["vec"])]
+            if found:
+                cell, dist = (np.concatenate(part) for part in zip(*found))
+                yield pdf.assign(cell=cell.astype("int32"), dist=dist)
+
+    return run
+
+
+def _cells_in_reach(pivots: np.ndarray, radii: np.ndarray):
+    """For each row the other cells that can hold a partner within ``reach``.
+
+    A cell lies within its radius around its pivot, and beyond the plane halfway between that pivot and the row's own.
     """
-    n = rows.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    base = rows.select(F.col(key).alias("id"), F.col(vec).alias("vec"),
-                       (key_hash("knn_block", key) % blocks).alias("blk"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = base.select("id", "vec", F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit("q").alias("role"))
-    cands = base.select("id", "vec", F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit("c").alias("role"))
-    partial = queries.unionByName(cands).groupBy("qb", "cb").applyInPandas(_block_topk(k), KNN_SCHEMA)
-    w = Window.partitionBy("id").orderBy("d2", "nid")
-    return partial.withColumn("j", F.row_number().over(w)).where(F.col("j") <= k)
+    distances = _pivot_distances(pivots)
+    apart = np.sqrt(np.sum((pivots[:, None, :] - pivots[None, :, :]) ** 2, axis=2))
+    apart[apart < 1e-6] = np.inf  # equal pivots have no plane between them
+    slack = 1e-6 * (1.0 + float(np.abs(pivots).max(initial=0.0)) * pivots.shape[-1] + float(radii.max(initial=0.0)))
+
+    def run(batches):
+        for pdf in batches:
+            reach, cell, cells, low = pdf["reach"].to_numpy(), pdf["cell"].to_numpy(), [], 0
+            for d in distances(pdf["vec"]):
+                part = slice(low, low + len(d))
+                rows, own = np.arange(len(d)), cell[part]
+                beyond = (d ** 2 - d[rows, own][:, None] ** 2) / (2 * apart[own])
+                near = np.maximum(d - radii[None, :], beyond) <= reach[part, None] + slack
+                near[rows, own] = False
+                cells += [np.flatnonzero(row).astype("int32") for row in near]
+                low += len(d)
+            yield pdf[["id", "vec", "cell", "blk"]].assign(cells=cells)
+
+    return run
+
+
+def _search_cells(asked: DataFrame, blocked: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Each row's nearest partners in every block of the cells ``to`` that it asks.
+
+    A task compares the rows of one block with one block of a cell; blocks that no row asks aren't sent.
+    """
+    pair = ["cell", "blk", "to", "part"]
+    queries = asked.join(F.broadcast(blocks.withColumnRenamed("cell", "to")), "to").select(
+        "id", "vec", "cell", "blk", "to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
+    held = blocked.select("id", "vec", F.col("cell").alias("to"), F.col("blk").alias("part"))
+    partners = held.join(queries.select(pair).distinct(), ["to", "part"])
+    both = queries.withColumn("role", F.lit("q")).unionByName(partners.withColumn("role", F.lit("c")))
+    return both.groupBy(pair).applyInPandas(_block_topk(k), KNN_SCHEMA)
+
+
+MAX_PIVOTS = 1024
+
+
+def exact_neighbours(rows: DataFrame, k: int, block_rows: int = 2048, key: str = "id",
+                     vec: str = "vec", queries: DataFrame | None = None) -> DataFrame:
+    """The ``k`` nearest other rows of every row, or of those whose ``id`` is in ``queries`` (Euclidean; ties by key).
+
+    Each row belongs to the cell of its nearest pivot; pivots are rows picked by key hash, one for every ``block_rows``
+    rows but at most ``MAX_PIVOTS``. A row first searches its own cell. Its k-th partner there bounds the distance of
+    the true neighbours, so of the other cells only those that reach within this bound are searched. Large cells are cut
+    into blocks, and a task compares two blocks and keeps the k best for each row: no pair of rows is ever written
+    out. Where many rows are equal or all distances alike, few cells can be skipped.
+    """
+    base = rows.select(F.col(key).cast("string").alias("id"), F.col(vec).alias("vec"))
+    n_pivots = min(max(1, math.ceil(base.count() / block_rows)), MAX_PIVOTS)
+    pivots = np.array([r.vec for r in base.orderBy(key_hash("knn_pivot", "id"), "id").limit(n_pivots).collect()], dtype="float64")
+    placed = checkpointed(base.mapInPandas(_nearest_pivot(pivots), "id string, vec array<double>, cell int, dist double"))
+    cells = placed.groupBy("cell").agg(F.max("dist").alias("radius"), F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")).collect()
+    blocks = rows.sparkSession.createDataFrame([(c.cell, c.blocks) for c in cells], "cell int, blocks int")
+    blocked = placed.join(F.broadcast(blocks), "cell").select(
+        "id", "vec", "cell", (key_hash("knn_block", "id") % F.col("blocks")).cast("int").alias("blk"))
+    asked = blocked if queries is None else blocked.join(queries.select("id"), "id", "left_semi")
+    nearby = _nearest(_search_cells(asked.withColumn("to", F.col("cell")), blocked, blocks, k), k)
+    if len(cells) < 2:
+        return nearby
+
+    nearby = checkpointed(nearby.drop("j"))
+    reach = nearby.groupBy("id").agg(F.when(F.count("*") >= k, F.sqrt(F.max("d2"))).alias("reach"))
+    radii = np.full(len(pivots), -np.inf)
+    for c in cells:
+        radii[c.cell] = c.radius
+    routed = checkpointed(asked.join(reach, "id", "left").fillna(math.inf, ["reach"]).mapInPandas(
+        _cells_in_reach(pivots, radii), "id string, vec array<double>, cell int, blk int, cells array<int>"))
+    farther = _search_cells(routed.select("id", "vec", "cell", "blk", F.explode("cells").alias("to")), blocked, blocks, k)
+    return _nearest(nearby.unionByName(farther), k)
 
 
 def smote(train: DataFrame, features_col: str = "features", label: str = "label", key: str = "customer_id",

@@ -90,6 +90,41 @@ def test_exact_neighbours_match_brute_force(spark):
         assert [got[(ids[i], j + 1)] for j in range(4)] == [o[1] for o in order]
 
 
+def test_neighbours_beyond_the_own_cell_and_among_equal_rows(spark):
+    """Many equal rows make one cell large; rows between cells have neighbours on both sides."""
+    rng = np.random.default_rng(3)
+    pts = np.vstack([np.zeros((50, 2)), np.round(rng.uniform(-3, 3, size=(110, 2)), 2), [[40.0, 40.0]]])
+    ids = [f"p{i:03d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in zip(ids, pts)], "id string, vec array<double>")
+    asked = [3, 60, 99, 160]
+    for queries, expected in [(None, range(len(pts))), (df.where(F.col("id").isin([ids[i] for i in asked])), asked)]:
+        got = {(r.id, r.j): r.nid for r in sampling.exact_neighbours(df, 6, block_rows=10, queries=queries).collect()}
+        assert len(got) == 6 * len(expected)
+        for i in expected:
+            order = sorted((((pts[j] - pts[i]) ** 2).sum(), ids[j]) for j in range(len(pts)) if j != i)[:6]
+            assert [got[ids[i], j + 1] for j in range(6)] == [name for _, name in order]
+
+
+def test_neighbour_search_skips_far_cells(spark, monkeypatch):
+    """Ten times the rows mean far less than a hundred times the comparisons."""
+    search, asked = sampling._search_cells, []
+
+    def counting(rows, blocked, blocks, k):
+        sizes = blocked.groupBy(F.col("cell").alias("to")).count()
+        asked.append(rows.join(sizes, "to").agg(F.sum("count")).first()[0])
+        return search(rows, blocked, blocks, k)
+
+    monkeypatch.setattr(sampling, "_search_cells", counting)
+    compared = []
+    for n in (400, 4000):
+        pts = np.random.default_rng(n).normal(size=(n, 3))
+        df = spark.createDataFrame([(f"{i}", [float(x) for x in p]) for i, p in enumerate(pts)], "id string, vec array<double>")
+        asked.clear()
+        sampling.exact_neighbours(df, 5, block_rows=20)
+        compared.append(sum(asked))
+    assert compared[0] < 0.6 * 400 ** 2 and compared[1] < 30 * compared[0]
+
+
 def test_smote_balances_and_stays_on_segments(spark):
     rng = np.random.default_rng(5)
     rows = [(f"a{i}", 0, [float(x) for x in rng.normal(size=2)]) for i in range(40)]
