@@ -169,3 +169,21 @@ def test_approx_neighbours_recall_and_completeness(spark):
         exact = {ids[j] for _, j in sorted((d[j], j) for j in range(len(pts)) if j != i)[:4]}
         hits += len(exact & got[ids[i]])
     assert hits / (4 * len(ids)) >= 0.8
+
+
+def test_rows_of_one_large_bucket_meet_few_others(spark, monkeypatch):
+    """All rows share a bucket in every table; each is compared with its cell, not with all of them."""
+    rng, sent, pair_blocks = np.random.default_rng(5), [], sampling._pair_blocks
+
+    def watched(*args):
+        pairs = pair_blocks(*args)
+        sent.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(sampling, "_pair_blocks", watched)
+    pts = rng.uniform(0, 1, size=(600, 2))
+    df = spark.createDataFrame([(f"r{i:03d}", [float(x) for x in p]) for i, p in enumerate(pts)], "id string, vec array<double>")
+    got = {(r.id, r.nid) for r in sampling.approx_neighbours(df, 4, bucket_length=100.0, num_tables=4, block_rows=30).collect()}
+    exact = {(r.id, r.nid) for r in sampling.exact_neighbours(df, 4).collect()}
+    assert len(got) == 2400 and len(got & exact) >= 0.9 * len(exact)
+    assert sent[0] < 600 * 4 * 10  # 600 * 4 * 40 if every block met every other
