@@ -161,3 +161,13 @@ def test_value_block_running_sums_match_single_window(spark):
     a = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in split.collect()), key=repr)
     b = sorted(((r.feature, r.value, r.cum_n, r.next_value) for r in whole.collect()), key=repr)
     assert a == b
+
+
+def test_large_logs_give_the_same_distances(spark, monkeypatch):
+    base = _long(spark, [1.0, 2.0, 2.0, 5.0])
+    current = spark.createDataFrame([(r, "x", v) for r in range(6) for v in (2.0, 2.0, float(r))], "request_id long, feature string, value double")
+    base = base.withColumn("feature", F.lit("x"))
+    expected = sorted(drift.grouped_ks(base, current, ["request_id"]).collect())
+    monkeypatch.setattr(drift, "COMMON_VALUE", 4)
+    monkeypatch.setattr(drift, "TASK_VALUES", 1)
+    assert sorted(drift.grouped_ks(base, current, ["request_id"]).collect()) == expected and len(expected) == 6
