@@ -138,6 +138,16 @@ def test_smote_balances_and_stays_on_segments(spark):
         assert np.allclose(r.features, expect) and 0 <= r.u < 1 and r.base_id != r.neighbour_id
 
 
+def test_smote_broadcasts_no_rows(spark):
+    """Small as they are here, tables that grow with the training set must not pass through the driver."""
+    rows = [(f"c{i}", int(i % 4 == 0), [float(i), float(i * i % 7)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "customer_id string, label int, features array<double>")
+    plan = sampling.smote(df, k=3)._jdf.queryExecution().executedPlan().toString()
+    for key in ("neighbour_id", "base_id", "rank"):
+        joins = [line for line in plan.splitlines() if f"Join [{key}#" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_saved_unit_scores_the_same(spark, sf0001):
     rows = t.saved_model_roundtrip(spark, sf0001).collect()
     assert rows and all(r.prediction_before == r.prediction_after for r in rows)
