@@ -33,6 +33,18 @@ def test_forest_probability_is_the_share_of_its_trees_votes(rows):
     assert len(set(share.values())) > 2
 
 
+def test_groups_of_trees_make_one_forest(rows):
+    data = rows.withColumn("vec", array_to_vector("features")).cache()
+    whole = VotingForest(RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=60, maxDepth=5, seed=1))
+    groups = [group.fit(data) for group in whole.groups()]
+    splits = [[tree.toDebugString.split("\n", 1)[1] for tree in group.trees] for group in groups]
+    assert [len(group) for group in splits] == [25, 25, 10]
+    assert splits[0] != splits[1]
+    forest = whole.fit(data)
+    assert forest.getNumTrees == forest.getOrDefault("numTrees") == 60
+    assert [tree.toDebugString.split("\n", 1)[1] for tree in forest.trees] == sum(splits, [])
+
+
 def test_cross_validation_fits_each_fold_on_the_others(rows):
     """A fold that holds all rows of one class teaches the others' models nothing about it."""
     results, fitted = training.cross_validate_rows(rows, {"bayes": NaiveBayes(featuresCol="vec")}, 4, final=True)
