@@ -7,7 +7,8 @@ from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from churnlens.operators.candidates import ModelProfile, VotingForest, standard_candidates
+from churnlens.operators import candidates
+from churnlens.operators.candidates import ModelProfile, StoredForest, VotingForest, standard_candidates
 from churnlens.plans import training
 
 QUICK = ModelProfile(lr_max_iter=20, rf_trees=5, rf_max_depth=4, gbt_rounds=3, mlp_hidden=(4,), mlp_max_iter=20, folds=2)
@@ -45,6 +46,31 @@ def test_groups_of_trees_make_one_forest(rows):
     assert [tree.toDebugString.split("\n", 1)[1] for tree in forest.trees] == sum(splits, [])
 
 
+def test_stored_forest_votes_like_the_joined_model(spark, rows, monkeypatch):
+    monkeypatch.setattr(candidates, "ROWS_PER_VOTE", 150)  # several blocks of rows
+    data = rows.unionByName(rows.limit(9)).withColumn("vec", array_to_vector("features"))
+    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=30, maxDepth=6, seed=3)
+    stored = StoredForest([candidates.fit_and_save(group, data) for group in VotingForest(forest).groups()], 30)
+
+    def scores(model):
+        return sorted((r.id, r.prediction, round(r.p, 9)) for r in model.transform(data).select(
+            "id", "prediction", vector_to_array("probability")[1].alias("p")).collect())
+
+    found = scores(stored)
+    assert found == scores(stored.joined(spark))
+    assert len(found) == 409 and len({p for _, _, p in found}) > 5
+
+
+def test_forests_are_compared_without_loading_them(rows, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the driver loads a whole forest")
+
+    monkeypatch.setattr(candidates, "voting_forest", refuse)
+    forest = {"random_forest": standard_candidates(QUICK)["random_forest"]}
+    results, _ = training.cross_validate_rows(rows, forest, 2, final=True)
+    assert len(results) == 2 and min(accuracy for _, _, accuracy in results) > 0.6
+
+
 def test_cross_validation_fits_each_fold_on_the_others(rows):
     """A fold that holds all rows of one class teaches the others' models nothing about it."""
     results, fitted = training.cross_validate_rows(rows, {"bayes": NaiveBayes(featuresCol="vec")}, 4, final=True)
